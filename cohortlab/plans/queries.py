@@ -204,3 +204,140 @@ def study_overview(spark: SparkSession, folder: str) -> DataFrame:
         progress.enrollment_forecast(rollup, pace, params),
         progress.completion_forecast(progress.attrition_table(rollup), params),
     )
+
+
+# Descriptive summaries
+
+from cohortlab.operators import describe, inference  # noqa: E402
+from pyspark.sql import functions as F  # noqa: E402
+
+
+def _frame(spark: SparkSession, folder: str) -> DataFrame:
+    return reshape.subject_frame(_current(spark, folder), _codebook(spark, folder))
+
+
+def profile_levels(spark: SparkSession, folder: str) -> DataFrame:
+    return describe.profile_levels(_current(spark, folder))
+
+
+def profile_multiplicity(spark: SparkSession, folder: str) -> DataFrame:
+    return describe.profile_multiplicity(_current(spark, folder))
+
+
+def profile_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    return describe.profile_ranges(_current(spark, folder))
+
+
+def continuous_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return describe.continuous_summary(_frame(spark, folder))
+
+
+def categorical_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return describe.categorical_summary(_frame(spark, folder))
+
+
+def crosstab_percent(spark: SparkSession, folder: str) -> DataFrame:
+    return describe.crosstab_percent(_frame(spark, folder))
+
+
+def frequency_table(spark: SparkSession, folder: str) -> DataFrame:
+    codebook = _codebook(spark, folder)
+    levels = [r["label"] for r in codebook.filter(F.col("variable") == "sex").orderBy("ord").select("label").limit(1000).collect()]
+    return describe.frequency_table(_frame(spark, folder), "sex_label", levels)
+
+
+def missing_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return describe.missing_summary(_frame(spark, folder))
+
+
+def missing_by_visit(spark: SparkSession, folder: str) -> DataFrame:
+    return describe.missing_by_visit(reshape.measured_visits(_current(spark, folder)))
+
+
+def histogram_bins(spark: SparkSession, folder: str) -> DataFrame:
+    return describe.histogram_bins(_frame(spark, folder))
+
+
+def normality_screen(spark: SparkSession, folder: str) -> DataFrame:
+    return describe.normality_screen(_frame(spark, folder))
+
+
+def distribution_table(spark: SparkSession, folder: str) -> DataFrame:
+    return describe.distribution_table(_frame(spark, folder))
+
+
+# Hypothesis tests
+
+
+def _scores(spark: SparkSession, folder: str) -> DataFrame:
+    return reshape.score_frame(_current(spark, folder))
+
+
+def welch_t(spark: SparkSession, folder: str) -> DataFrame:
+    out = inference.welch_t(_scores(spark, folder))
+    return out.select("study_id", "event", "variable", "n", "statistic", "df", "p_value")
+
+
+def rank_sum(spark: SparkSession, folder: str) -> DataFrame:
+    out = inference.rank_sum(_scores(spark, folder))
+    return out.select("study_id", "event", "variable", "n", "statistic", "z", "p_value")
+
+
+def rank_sum_exact(spark: SparkSession, folder: str) -> DataFrame:
+    return inference.rank_sum_exact(_scores(spark, folder))
+
+
+def _baseline_by_site(spark: SparkSession, folder: str) -> DataFrame:
+    return _scores(spark, folder).filter(F.col("event") == "baseline")
+
+
+def anova_oneway(spark: SparkSession, folder: str) -> DataFrame:
+    return inference.anova_oneway(_baseline_by_site(spark, folder), ["study_id", "variable"], "site")
+
+
+def kruskal_wallis(spark: SparkSession, folder: str) -> DataFrame:
+    return inference.kruskal_wallis(_baseline_by_site(spark, folder), ["study_id", "variable"], "site")
+
+
+def anova_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return inference.anova_trend(_scores(spark, folder), ["study_id", "variable"], "event_ord")
+
+
+def jonckheere_trend(spark: SparkSession, folder: str) -> DataFrame:
+    out = inference.jonckheere_trend(_scores(spark, folder), ["study_id", "variable"], "event_ord")
+    return out.select("study_id", "variable", "n", "statistic", "p_value")
+
+
+def _arm_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return describe.crosstab_percent(_frame(spark, folder)).select("study_id", "variable", "level", "group", "n")
+
+
+def chi_square(spark: SparkSession, folder: str) -> DataFrame:
+    return inference.chi_square(_arm_cells(spark, folder))
+
+
+def fisher_exact(spark: SparkSession, folder: str) -> DataFrame:
+    return inference.fisher_exact(_arm_cells(spark, folder))
+
+
+def chi_square_permutation(spark: SparkSession, folder: str) -> DataFrame:
+    return inference.chi_square_permutation(_arm_cells(spark, folder))
+
+
+def association_auto(spark: SparkSession, folder: str) -> DataFrame:
+    return inference.association_auto(_arm_cells(spark, folder))
+
+
+def _trend_rows(spark: SparkSession, folder: str) -> DataFrame:
+    current = _current(spark, folder).filter((F.col("event") == "screening") & F.col("htn").isin(0, 1))
+    band = clean.bmi_band(F.col("bmi"))
+    order = F.array_position(F.array(*[F.lit(b) for b in clean.BMI_BANDS]), band).cast("int")
+    return current.select("study_id", "record_id", "htn", order.alias("trend_ord")).filter(F.col("trend_ord") > 0)
+
+
+def armitage_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return inference.armitage_trend(_trend_rows(spark, folder))
+
+
+def armitage_permutation(spark: SparkSession, folder: str) -> DataFrame:
+    return inference.armitage_permutation(_trend_rows(spark, folder))

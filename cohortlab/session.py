@@ -50,3 +50,28 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
         return f"{root.rstrip('/')}/{name}-{os.getpid()}-{os.urandom(4).hex()}"
     os.makedirs(root, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+
+
+def ship_kernels() -> None:
+    """Let Python tasks run this package's kernels without it being installed on executors.
+
+    Functions from the package are pickled by value into each task, so a job needs
+    no ``--py-files`` for the small numeric kernels used by ``applyInPandas``.
+    """
+    import cohortlab
+    from pyspark import cloudpickle
+
+    if not getattr(cohortlab, "_shipped", False):
+        cloudpickle.register_pickle_by_value(cohortlab)
+        cohortlab._shipped = True
+
+
+def spread_by(df, keys):
+    """Hash-partition ``df`` by ``keys`` over the cluster's parallelism before a Python kernel.
+
+    The grouped step that follows reuses this partitioning (no second shuffle), and
+    because the partition count is explicit, adaptive execution does not merge the
+    small partitions into one task, so strata run in parallel.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(1, n), *keys)
