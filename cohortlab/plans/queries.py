@@ -341,3 +341,47 @@ def armitage_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def armitage_permutation(spark: SparkSession, folder: str) -> DataFrame:
     return inference.armitage_permutation(_trend_rows(spark, folder))
+
+
+# Summary and comparison tables
+
+from cohortlab.operators import tables  # noqa: E402
+
+
+def _kinds(spark: SparkSession, folder: str) -> dict[str, int]:
+    return tables.analysis_kinds(read_table(spark, folder, "field_dictionary"))
+
+
+def table_overall(spark: SparkSession, folder: str) -> DataFrame:
+    current = _current(spark, folder)
+    codebook = _codebook(spark, folder)
+    frame = reshape.subject_frame(current, codebook)
+    return tables.table_overall(frame, _kinds(spark, folder), clean.levels_by_frequency(current, codebook))
+
+
+def table_two_group(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.table_two_group(_frame(spark, folder), _kinds(spark, folder))
+
+
+def table_multi_group(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.table_multi_group(_frame(spark, folder), _kinds(spark, folder))
+
+
+def table_by_visit(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.table_by_visit(reshape.measured_visits(_current(spark, folder)), read_table(spark, folder, "event_schedule"))
+
+
+def indent_table(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.indent_table(table_overall(spark, folder))
+
+
+def align_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.align_summaries(describe.crosstab_percent(_frame(spark, folder)))
+
+
+def format_results(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.format_results(table_two_group(spark, folder))
+
+
+def effect_statements(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.effect_statements(inference.welch_t(_scores(spark, folder)))
