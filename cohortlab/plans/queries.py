@@ -10,8 +10,9 @@ filters into the scans.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortlab.operators import clean, progress, reshape, snapshot
+from cohortlab.operators import clean, describe, documents, inference, progress, reshape, snapshot, tables
 from cohortlab.sources.tables import read_export, read_table
 
 
@@ -208,9 +209,6 @@ def study_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 # Descriptive summaries
 
-from cohortlab.operators import describe, inference  # noqa: E402
-from pyspark.sql import functions as F  # noqa: E402
-
 
 def _frame(spark: SparkSession, folder: str) -> DataFrame:
     return reshape.subject_frame(_current(spark, folder), _codebook(spark, folder))
@@ -345,8 +343,6 @@ def armitage_permutation(spark: SparkSession, folder: str) -> DataFrame:
 
 # Summary and comparison tables
 
-from cohortlab.operators import tables  # noqa: E402
-
 
 def _kinds(spark: SparkSession, folder: str) -> dict[str, int]:
     return tables.analysis_kinds(read_table(spark, folder, "field_dictionary"))
@@ -385,3 +381,30 @@ def format_results(spark: SparkSession, folder: str) -> DataFrame:
 
 def effect_statements(spark: SparkSession, folder: str) -> DataFrame:
     return tables.effect_statements(inference.welch_t(_scores(spark, folder)))
+
+
+# Posts and search
+
+
+# The search phrase used by the registered search queries.
+DEFAULT_QUERY = "trial"
+
+
+def document_listing(spark: SparkSession, folder: str, category: str = "", page: int = 1, page_size: int = documents.PAGE_SIZE) -> DataFrame:
+    return documents.document_listing(read_table(spark, folder, "posts"), category, page, page_size)
+
+
+def category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return documents.category_counts(read_table(spark, folder, "posts"))
+
+
+def section_index(spark: SparkSession, folder: str) -> DataFrame:
+    return documents.section_index(read_table(spark, folder, "search_records"), read_table(spark, folder, "posts"))
+
+
+def weighted_search(spark: SparkSession, folder: str, query: str = DEFAULT_QUERY) -> DataFrame:
+    return documents.weighted_search(read_table(spark, folder, "search_records"), query)
+
+
+def grouped_hits(spark: SparkSession, folder: str, query: str = DEFAULT_QUERY) -> DataFrame:
+    return documents.grouped_hits(weighted_search(spark, folder, query))
