@@ -194,12 +194,23 @@ def current_visits(export: DataFrame) -> DataFrame:
     Blank strings become null, ``date`` is parsed to ``visit_date`` (invalid gives
     null) and ``redcap_data_access_group`` becomes ``site``.
     """
-    versions = _versions(newest_rows(export), ["as_of"])
+    return current_from_rows(newest_rows(export))
+
+
+def current_from_rows(rows: DataFrame) -> DataFrame:
+    """Current-visit rows from raw rows of one file per study that carry ``as_of``."""
+    versions = _versions(rows, ["as_of"])
     bad = _conflicts(versions).select(*KEY)
     accepted = versions.join(bad, KEY, "left_anti")
     return _to_current(accepted).select(*CURRENT_COLUMNS)
 
 
+def conflicting_rows(rows: DataFrame) -> DataFrame:
+    """Raw rows (with copy counts) of keys that conflict, from rows of one file per study."""
+    versions = _versions(rows, ["as_of"])
+    return versions.join(_conflicts(versions).select(*KEY), KEY, "left_semi")
+
+
 def export_quarantine(export: DataFrame) -> DataFrame:
     """Keys of the newest exports holding two or more different rows.
 
@@ -213,9 +224,7 @@ def export_quarantine(export: DataFrame) -> DataFrame:
 
 def quarantined_rows(export: DataFrame) -> DataFrame:
     """The raw rows behind :func:`export_quarantine`, with their copy counts."""
-    versions = _versions(newest_rows(export), ["as_of"])
-    bad = _conflicts(versions).select(*KEY)
-    return versions.join(bad, KEY, "left_semi")
+    return conflicting_rows(newest_rows(export))
 
 
 def _filled_count(prefix: str) -> F.Column:

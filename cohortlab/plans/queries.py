@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import clean, describe, documents, inference, progress, reshape, snapshot, tables
+from cohortlab.plans import jobs
+from cohortlab.session import scratch_folder
 from cohortlab.sources.tables import read_export, read_table
 
 
@@ -408,3 +410,19 @@ def weighted_search(spark: SparkSession, folder: str, query: str = DEFAULT_QUERY
 
 def grouped_hits(spark: SparkSession, folder: str, query: str = DEFAULT_QUERY) -> DataFrame:
     return documents.grouped_hits(weighted_search(spark, folder, query))
+
+
+# Publishing jobs. Each registered job writes into a new folder under the
+# session's checkpoint folder and returns the manifest it wrote.
+
+
+def analysis_tables_build(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.analysis_tables_build(spark, folder, scratch_folder(spark, "analysis-tables"))
+
+
+def comparison_tables_build(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.comparison_tables_build(spark, folder, scratch_folder(spark, "comparison-tables"))
+
+
+def progress_report(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.progress_report(spark, folder, scratch_folder(spark, "progress-report"))

@@ -22,6 +22,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
@@ -75,3 +76,13 @@ def spread_by(df, keys):
     """
     n = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(max(1, n), *keys)
+
+
+def materialize(df):
+    """Cut a reused intermediate's lineage with a reliable checkpoint in the shared folder.
+
+    Later stages read the checkpointed files instead of recomputing the plan for
+    every branch that uses it; if an executor is lost, the files are still there.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
