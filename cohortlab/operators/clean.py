@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.dates import calendar_age, parse_date
-from cohortlab.functions.text import DEFAULT_NOTE_RULES, recode_pairs, regex_replace_all
+from cohortlab.functions.text import DEFAULT_NOTE_RULES, capitalize_words, recode_pairs, regex_replace_all
 from cohortlab.operators.snapshot import KEY, SUBJECT
 
 # Coded columns of the current visits that the codebook labels, in output order.
@@ -260,3 +260,18 @@ def regex_cleanup(current: DataFrame, rules: Sequence[tuple[str, str]] = DEFAULT
     """Cleaned visit notes for rows with a note; rules apply in order."""
     rows = current.filter(F.col("visit_notes").isNotNull())
     return rows.select(*KEY, regex_replace_all(F.col("visit_notes"), rules).alias("note_clean"))
+
+
+# Display names that replace the generated ones.
+DEFAULT_LABEL_OVERRIDES = {"sbp": "Systolic BP", "dbp": "Diastolic BP", "bmi": "BMI", "age_sc": "Age"}
+
+
+def standardize_labels(dictionary: DataFrame, strict: bool = False, overrides: dict[str, str] | None = None) -> DataFrame:
+    """Display names of the dictionary's variables: ``_`` and ``.`` become spaces, words are
+    capitalized (the rest lowered when ``strict``), then overrides replace the result."""
+    over = DEFAULT_LABEL_OVERRIDES if overrides is None else overrides
+    name = capitalize_words(F.col("variable"), strict)
+    if over:
+        m = F.create_map(*[x for k, v in over.items() for x in (F.lit(k), F.lit(v))])
+        name = F.coalesce(F.try_element_at(m, F.col("variable")), name)
+    return dictionary.select("variable", F.lit(strict).alias("strict"), name.alias("display_name"))

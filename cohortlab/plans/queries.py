@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators import clean, describe, documents, inference, progress, reshape, snapshot, tables
 from cohortlab.plans import jobs
-from cohortlab.session import scratch_folder
+from cohortlab.session import materialize, scratch_folder
 from cohortlab.sources.tables import read_export, read_table
 
 
@@ -98,6 +98,10 @@ def yes_no_normalize(spark: SparkSession, folder: str) -> DataFrame:
     return clean.yes_no_normalize(labelled)
 
 
+def standardize_labels(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    return clean.standardize_labels(read_table(spark, folder, "field_dictionary"), strict)
+
+
 def regex_cleanup(spark: SparkSession, folder: str) -> DataFrame:
     return clean.regex_cleanup(_current(spark, folder))
 
@@ -353,16 +357,16 @@ def _kinds(spark: SparkSession, folder: str) -> dict[str, int]:
 def table_overall(spark: SparkSession, folder: str) -> DataFrame:
     current = _current(spark, folder)
     codebook = _codebook(spark, folder)
-    frame = reshape.subject_frame(current, codebook)
+    frame = materialize(reshape.subject_frame(current, codebook))
     return tables.table_overall(frame, _kinds(spark, folder), clean.levels_by_frequency(current, codebook))
 
 
 def table_two_group(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.table_two_group(_frame(spark, folder), _kinds(spark, folder))
+    return tables.table_two_group(materialize(_frame(spark, folder)), _kinds(spark, folder))
 
 
 def table_multi_group(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.table_multi_group(_frame(spark, folder), _kinds(spark, folder))
+    return tables.table_multi_group(materialize(_frame(spark, folder)), _kinds(spark, folder))
 
 
 def table_by_visit(spark: SparkSession, folder: str) -> DataFrame:
