@@ -17,6 +17,10 @@ rollup AS (
     max(visit_date) FILTER (WHERE event = 'week_8') AS week_8_date,
     max(visit_date) FILTER (WHERE event = 'month_3') AS month_3_date,
     max(visit_date) FILTER (WHERE event = 'month_6') AS month_6_date,
-    max(visit_date) FILTER (WHERE event = 'lost_to_follow_up') AS lost_to_follow_up_date
+    max(visit_date) FILTER (WHERE event = 'lost_to_follow_up') AS lost_to_follow_up_date,
+    max(bmi) FILTER (WHERE event = 'screening') AS bmi,
+    max(sbp) FILTER (WHERE event = 'screening') AS sbp,
+    max(dbp) FILTER (WHERE event = 'screening') AS dbp,
+    max(site) FILTER (WHERE event = 'screening') AS screening_site
   FROM current GROUP BY study_id, record_id
 )
