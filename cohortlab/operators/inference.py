@@ -281,8 +281,19 @@ def _run_tables(cells: DataFrame, strata: Sequence[str], row: str, col: str, ker
 
 
 def fisher_exact(cells: DataFrame, strata: Sequence[str] = ("study_id", "variable"), row: str = "level", col: str = "group") -> DataFrame:
-    """Fisher's exact test for r x c tables (null p above the enumeration work limit)."""
-    return _run_tables(cells, strata, row, col, lambda mat, key: {"p_value": K.fisher_general_p(mat)}, "p_value double")
+    """Fisher's exact test for r x c tables.
+
+    Above the enumeration work limit the same p-value is estimated from 50,000
+    tables drawn under the observed margins; ``method`` says which was used.
+    """
+
+    def kernel(mat, key):
+        p = K.fisher_general_p(mat)
+        if p is not None:
+            return {"p_value": p, "method": "exact"}
+        return {"p_value": K.fisher_mc_p(mat, K.seeded_rng("fisher", *key)), "method": "monte_carlo"}
+
+    return _run_tables(cells, strata, row, col, kernel, "p_value double, method string")
 
 
 def chi_square_permutation(cells: DataFrame, strata: Sequence[str] = ("study_id", "variable"), row: str = "level", col: str = "group") -> DataFrame:

@@ -321,7 +321,7 @@ def chi_square(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fisher_exact(spark: SparkSession, folder: str) -> DataFrame:
-    return inference.fisher_exact(_arm_cells(spark, folder))
+    return inference.fisher_exact(_arm_cells(spark, folder)).select("study_id", "variable", "n", "p_value")
 
 
 def chi_square_permutation(spark: SparkSession, folder: str) -> DataFrame:
