@@ -238,17 +238,17 @@ def chi_square(cells: DataFrame, strata: Sequence[str] = ("study_id", "variable"
     """Pearson chi-square without continuity correction over tables with at least 2 x 2 non-empty margins."""
     m = _margins(cells, strata, row, col)
     total = Window.partitionBy(*strata)
-    m = m.withColumn("N", F.sum("n").over(total))
-    e = F.col("row_tot") * F.col("col_tot") / F.col("N")
+    m = m.withColumn("_grand", F.sum("n").over(total))
+    e = F.col("row_tot") * F.col("col_tot") / F.col("_grand")
     agg = m.groupBy(*strata).agg(
-        F.sum("n").alias("N"),
+        F.sum("n").alias("_n"),
         F.count_distinct(row).alias("r"),
         F.count_distinct(col).alias("c"),
         F.sum((F.col("n") - e) ** 2 / e).alias("statistic"),
         F.min(e).alias("min_expected"),
     ).filter((F.col("r") >= 2) & (F.col("c") >= 2))
     df = ((F.col("r") - 1) * (F.col("c") - 1)).cast("double")
-    out = agg.select(*strata, F.col("N").cast("long").alias("n"), "statistic", df.alias("df"), "min_expected")
+    out = agg.select(*strata, F.col("_n").cast("long").alias("n"), "statistic", df.alias("df"), "min_expected")
     return out.withColumn("p_value", chi2_upper(F.col("statistic"), F.col("df")))
 
 
