@@ -171,14 +171,13 @@ def _blank_to_null(c: str) -> F.Column:
 
 
 def _to_current(versions: DataFrame) -> DataFrame:
-    """Project accepted raw rows to the current-visit layout."""
+    """Project accepted raw rows, whose key columns are already cleaned, to the current-visit layout."""
     string_cols = {"dob", "visit_notes"}
-    event = F.nullif(F.col("event"), F.lit(""))
     return versions.select(
-        F.nullif("study_id", F.lit("")).alias("study_id"),
-        F.nullif("record_id", F.lit("")).alias("record_id"),
-        event.alias("event"),
-        event_order(event).cast("int").alias("event_ord"),
+        "study_id",
+        "record_id",
+        "event",
+        event_order(F.col("event")).cast("int").alias("event_ord"),
         F.col("as_of"),
         F.nullif("redcap_data_access_group", F.lit("")).alias("site"),
         F.try_to_date(F.nullif("date", F.lit("")), "yyyy-MM-dd").alias("visit_date"),
@@ -198,10 +197,24 @@ def current_visits(export: DataFrame) -> DataFrame:
 
 
 def current_from_rows(rows: DataFrame) -> DataFrame:
-    """Current-visit rows from raw rows of one file per study that carry ``as_of``."""
-    versions = _versions(rows, ["as_of"])
-    bad = _conflicts(versions).select(*KEY)
-    accepted = versions.join(bad, KEY, "left_anti")
+    """Current-visit rows from raw rows of one file per study that carry ``as_of``.
+
+    Exact repeats collapse in a partial aggregation before the first shuffle. The
+    distinct versions are then hash-partitioned by subject once; counting versions
+    per (subject, event) is a window inside those partitions, and the result stays
+    partitioned by subject, so per-subject roll-ups and windows downstream reuse
+    this partitioning instead of shuffling again.
+    """
+    versions = _versions(rows, ["as_of"]).withColumns(
+        {
+            "study_id": F.nullif("study_id", F.lit("")),
+            "record_id": F.nullif("record_id", F.lit("")),
+            "event": F.nullif("event", F.lit("")),
+        }
+    )
+    by_subject = versions.repartition(*SUBJECT)
+    n_versions = F.count(F.lit(1)).over(Window.partitionBy(*KEY))
+    accepted = by_subject.withColumn("_n_versions", n_versions).filter(F.col("_n_versions") == 1)
     return _to_current(accepted).select(*CURRENT_COLUMNS)
 
 
