@@ -105,10 +105,24 @@ def rank_sum_exact(
     rows = long.filter(F.col(group).isin(first, second))
     g = F.col(group)
     per_value = rows.groupBy(*strata, "value").agg(F.count(F.lit(1)).alias("t"), F.count_if(g == first).alias("c1"))
-    sizes = per_value.groupBy(*strata).agg(F.sum("c1").alias("n1"), F.sum(F.col("t") - F.col("c1")).alias("n2"))
+    sizes = per_value.groupBy(*strata).agg(
+        F.sum("c1").alias("n1"), F.sum(F.col("t") - F.col("c1")).alias("n2"), F.count(F.lit(1)).alias("d")
+    )
     small = sizes.filter((F.col("n1") > 0) & (F.col("n2") > 0) & ((F.col("n1") < below) | (F.col("n2") < below)))
-    table = per_value.join(small.select(*strata), list(strata), "left_semi")
+    # The kernel's work is at least d * (m + 1) * (N + 2) for d distinct values, the
+    # smaller arm m and N values; strata above its limit by that bound get a null p
+    # here, so no group larger than about sqrt(limit) distinct values reaches Python.
+    n_all = F.col("n1") + F.col("n2")
+    floor_work = F.col("d").cast("double") * (F.least("n1", "n2") + 1) * (n_all + 2)
+    feasible = floor_work <= F.lit(float(K.RANK_SUM_WORK))
     keys = list(strata)
+    too_big = per_value.join(small.filter(~feasible).select(*strata), keys, "left_semi")
+    upto = Window.partitionBy(*keys).orderBy("value").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    mid = F.sum("t").over(upto) - F.col("t") + (F.col("t") + 1) / 2.0
+    over = too_big.withColumn("mid", mid).groupBy(*keys).agg(
+        F.sum("t").cast("long").alias("n"), F.sum(F.col("c1") * F.col("mid")).cast("double").alias("statistic")
+    ).withColumn("p_value", F.lit(None).cast("double"))
+    table = per_value.join(small.filter(feasible).select(*strata), keys, "left_semi")
 
     def test(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("value")
@@ -122,7 +136,8 @@ def rank_sum_exact(
         return pd.DataFrame(row)
 
     schema = ", ".join(f"{k} string" for k in keys) + ", n long, statistic double, p_value double"
-    return spread_by(table.select(*keys, F.col("value").cast("double"), "t", "c1"), keys).groupBy(*keys).applyInPandas(test, schema)
+    exact = spread_by(table.select(*keys, F.col("value").cast("double"), "t", "c1"), keys).groupBy(*keys).applyInPandas(test, schema)
+    return exact.unionByName(over.select(*exact.columns))
 
 
 # ---------------------------------------------------------------- k groups, numeric

@@ -1,5 +1,6 @@
 """Operators on small tables built in the tests, including awkward rows."""
 
+import bisect
 import datetime as dt
 
 import pytest
@@ -202,6 +203,17 @@ def test_closed_form_tests(spark):
     assert (e.statistic, e.p_value) == pytest.approx((6.0, 0.1))
 
 
+def test_rank_sum_exact_leaves_p_null_beyond_its_work_limit(spark):
+    small_arm = [0.5, 1.5, 1.5, 2.5, 3.5]
+    rows = [("S1", "v", 1, v) for v in small_arm] + [("S1", "v", 2, float(i)) for i in range(60_000)]
+    df = spark.createDataFrame(rows, "study_id string, variable string, g int, value double")
+    got = inference.rank_sum_exact(df, ["study_id", "variable"], "g").collect()[0]
+    pooled = sorted(v for *_, v in rows)
+    mid = {v: (bisect.bisect_left(pooled, v) + 1 + bisect.bisect_right(pooled, v)) / 2 for v in small_arm}
+    assert got.n == 60_005 and got.p_value is None
+    assert got.statistic == pytest.approx(sum(mid[v] for v in small_arm))
+
+
 def _cells(spark, table):
     rows = [("S1", "v", f"L{i}", j + 1, n) for i, r in enumerate(table) for j, n in enumerate(r)]
     return spark.createDataFrame(rows, "study_id string, variable string, level string, group int, n long")
