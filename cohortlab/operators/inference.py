@@ -212,18 +212,75 @@ def anova_trend(long: DataFrame, strata: Sequence[str], order: str) -> DataFrame
     return out.withColumn("p_value", t_two_sided(F.col("statistic"), F.col("df")))
 
 
+def _jonckheere_normal(counts: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """J and its tie-corrected normal p for strata given as counts per (value, group order).
+
+    J is the sum over groups b of the Mann-Whitney count of group b against all
+    earlier groups, U_b = R_b - n_b (n_b + 1) / 2, with R_b the rank sum of group b
+    within the pool of groups up to b. Each count row is copied into the pools of
+    its own and every later group order (at most the number of orders), and ranks
+    come from running counts over the distinct values of each pool.
+    """
+    # Groups are numbered 1..k by order within the stratum (a table of k rows each).
+    ranks = counts.select(*keys, order).distinct()
+    ranks = ranks.withColumn("_g", F.dense_rank().over(Window.partitionBy(*keys).orderBy(order)))
+    ranks = ranks.withColumn("_k", F.max("_g").over(Window.partitionBy(*keys)))
+    pooled = counts.join(ranks, [*keys, order]).withColumn("_pool", F.explode(F.sequence(F.col("_g"), F.col("_k"))))
+    pool_keys = [*keys, "_pool"]
+    per_value = pooled.groupBy(*pool_keys, "value").agg(
+        F.sum("c").alias("_t"), F.sum(F.when(F.col("_g") == F.col("_pool"), F.col("c")).otherwise(0)).alias("_cb")
+    )
+    upto = Window.partitionBy(*pool_keys).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    mid = F.sum("_t").over(upto) - F.col("_t") + (F.col("_t") + 1) / 2.0
+    per_pool = per_value.withColumn("_mid", mid).groupBy(*pool_keys).agg(
+        F.sum(F.col("_cb") * F.col("_mid")).alias("_r"), F.sum("_cb").cast("double").alias("_nb")
+    )
+    j = per_pool.groupBy(*keys).agg(F.sum(F.col("_r") - F.col("_nb") * (F.col("_nb") + 1) / 2.0).alias("statistic"))
+
+    def terms(x: F.Column, prefix: str) -> list[F.Column]:
+        return [
+            F.sum(x * (x - 1) * (2 * x + 5)).alias(f"{prefix}a"),
+            F.sum(x * (x - 1) * (x - 2)).alias(f"{prefix}b"),
+            F.sum(x * (x - 1)).alias(f"{prefix}c"),
+        ]
+
+    sizes = counts.groupBy(*keys, order).agg(F.sum("c").cast("double").alias("_s"))
+    sizes = sizes.groupBy(*keys).agg(F.sum("_s").alias("n"), F.sum(F.col("_s") ** 2).alias("_ss"), *terms(F.col("_s"), "s"))
+    ties = counts.groupBy(*keys, "value").agg(F.sum("c").cast("double").alias("_t"))
+    ties = ties.groupBy(*keys).agg(*terms(F.col("_t"), "t"))
+    n = F.col("n")
+    var = (
+        (n * (n - 1) * (2 * n + 5) - F.col("sa") - F.col("ta")) / 72.0
+        + F.col("sb") * F.col("tb") / (36.0 * n * (n - 1) * (n - 2))
+        + F.col("sc") * F.col("tc") / (8.0 * n * (n - 1))
+    )
+    mean = (n * n - F.col("_ss")) / 4.0
+    z = F.abs(F.col("statistic") - mean) / F.sqrt(var)
+    out = j.join(sizes, keys).join(ties, keys)
+    return out.select(
+        *keys,
+        n.cast("long").alias("n"),
+        "statistic",
+        F.when(var <= 0, F.lit(1.0)).otherwise(normal_two_sided(z)).alias("p_value"),
+        F.lit("normal").alias("method"),
+    )
+
+
 def jonckheere_trend(long: DataFrame, strata: Sequence[str], order: str) -> DataFrame:
     """Jonckheere-Terpstra J over ordered groups, with a two-sided permutation p-value.
 
-    Python sees one stratum's value-by-group counts; ``method`` says whether p is
-    from 50,000 reassignments or, above the work limit, the tie-corrected normal
-    approximation.
+    Strata small enough for 50,000 reassignments (N * k * 50,000 within the
+    kernel's work limit) go to Python one at a time as value-by-group counts;
+    larger strata get J and the tie-corrected normal approximation from Spark
+    aggregates, so no unbounded table reaches a Python task. ``method`` says which.
     """
     counts = long.groupBy(*strata, "value", order).agg(F.count(F.lit(1)).alias("c"))
     present = counts.groupBy(*strata).agg(F.count_distinct(order).alias("k"), F.sum("c").alias("N"))
     present = present.filter((F.col("k") >= 2) & (F.col("N") > F.col("k")))
-    table = counts.join(present.select(*strata), list(strata), "left_semi")
+    fits = F.col("N").cast("double") * F.col("k") * F.lit(float(K.REPLICATES)) <= F.lit(float(K.JONCKHEERE_MC_WORK))
     keys = list(strata)
+    table = counts.join(present.filter(fits).select(*strata), keys, "left_semi")
+    large = counts.join(present.filter(~fits).select(*strata), keys, "left_semi")
 
     def test(pdf: pd.DataFrame) -> pd.DataFrame:
         mat = pdf.pivot_table(index="value", columns=order, values="c", aggfunc="sum", fill_value=0).sort_index()
@@ -236,7 +293,9 @@ def jonckheere_trend(long: DataFrame, strata: Sequence[str], order: str) -> Data
 
     schema = ", ".join(f"{k} string" for k in keys) + ", n long, statistic double, p_value double, method string"
     table = table.select(*keys, F.col("value").cast("double"), F.col(order).cast("long").alias(order), "c")
-    return spread_by(table, keys).groupBy(*keys).applyInPandas(test, schema)
+    small = spread_by(table, keys).groupBy(*keys).applyInPandas(test, schema)
+    large = large.select(*keys, F.col("value").cast("double"), F.col(order).cast("long").alias(order), "c")
+    return small.unionByName(_jonckheere_normal(large, keys, order).select(*small.columns))
 
 
 # ---------------------------------------------------------------- association

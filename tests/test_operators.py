@@ -214,6 +214,25 @@ def test_rank_sum_exact_leaves_p_null_beyond_its_work_limit(spark):
     assert got.statistic == pytest.approx(sum(mid[v] for v in small_arm))
 
 
+def test_jonckheere_large_strata_use_spark_normal_path(spark):
+    import numpy as np
+
+    from cohortlab.functions import exact as K
+
+    rng = np.random.default_rng(5)
+    # Orders 1, 2, 4, 7 leave gaps on purpose; values repeat so ties matter.
+    rows = [("S1", "v", o, float(v) + 0.1 * o) for o in (1, 2, 4, 7) for v in rng.integers(0, 30, size=700)]
+    df = spark.createDataFrame(rows, "study_id string, variable string, g int, value double")
+    got = inference.jonckheere_trend(df, ["study_id", "variable"], "g").collect()[0]
+    values = sorted({v for *_, v in rows})
+    mat = np.zeros((len(values), 4), dtype=np.int64)
+    for _, _, o, v in rows:
+        mat[values.index(v), (1, 2, 4, 7).index(o)] += 1
+    p, method = K.jonckheere_p(mat, K.seeded_rng("x"), work_limit=0)
+    assert got.method == method == "normal" and got.n == 2800
+    assert got.statistic == pytest.approx(K.jonckheere_stat(mat)) and got.p_value == pytest.approx(p, rel=1e-9)
+
+
 def _cells(spark, table):
     rows = [("S1", "v", f"L{i}", j + 1, n) for i, r in enumerate(table) for j, n in enumerate(r)]
     return spark.createDataFrame(rows, "study_id string, variable string, level string, group int, n long")
