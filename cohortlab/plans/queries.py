@@ -118,7 +118,9 @@ def shared_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def widen_by_event(spark: SparkSession, folder: str) -> DataFrame:
-    return reshape.widen_by_event(_current(spark, folder))
+    # The column layout is read from the data first, so the current rows are
+    # checkpointed once and both passes read them instead of deduplicating twice.
+    return reshape.widen_by_event(materialize(_current(spark, folder)))
 
 
 def cohort_filter(spark: SparkSession, folder: str) -> DataFrame:
@@ -329,7 +331,9 @@ def chi_square_permutation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def association_auto(spark: SparkSession, folder: str) -> DataFrame:
-    return inference.association_auto(_arm_cells(spark, folder))
+    # The cells (one row per study, variable, level and arm) feed both the routing
+    # statistics and the exact tests; checkpointing them keeps the frame from being built twice.
+    return inference.association_auto(materialize(_arm_cells(spark, folder)))
 
 
 def _trend_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -355,7 +359,7 @@ def _kinds(spark: SparkSession, folder: str) -> dict[str, int]:
 
 
 def table_overall(spark: SparkSession, folder: str) -> DataFrame:
-    current = _current(spark, folder)
+    current = materialize(_current(spark, folder))
     codebook = _codebook(spark, folder)
     frame = materialize(reshape.subject_frame(current, codebook))
     return tables.table_overall(frame, _kinds(spark, folder), clean.levels_by_frequency(current, codebook))
