@@ -60,16 +60,41 @@ def welch_t(long: DataFrame, strata: Sequence[str] = SCORE_STRATA, group: str =
     return out.withColumn("p_value", t_two_sided(F.col("statistic"), F.col("df")))
 
 
+# Value ranges per stratum for running counts; a hot stratum is spread over this many tasks.
+RANK_BUCKETS = 64
+
+
+def running_count(df: DataFrame, keys: Sequence[str], weight: str, name: str, buckets: int = RANK_BUCKETS) -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over rows of the same ``keys`` whose ``value`` is
+    at most this row's value.
+
+    Two levels, so no task holds a whole stratum: each stratum's values are cut into
+    ranges at approximate quantiles (equal values share a range), the running sum
+    runs within each (stratum, range), and each range's offset is a running sum over
+    the small table of per-range totals.
+    """
+    keys = list(keys)
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = df.groupBy(*keys).agg(F.percentile_approx("value", probs, 1000).alias("_cuts"))
+    ranged = df.join(cuts, keys).withColumn("_rg", F.size(F.filter("_cuts", lambda c: c < F.col("value")))).drop("_cuts")
+    inner = Window.partitionBy(*keys, "_rg").orderBy("value").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ranged = ranged.withColumn("_in", F.sum(weight).over(inner))
+    totals = ranged.groupBy(*keys, "_rg").agg(F.sum(weight).alias("_tot"))
+    before = Window.partitionBy(*keys).orderBy("_rg").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(before), F.lit(0)))
+    out = ranged.join(totals.drop("_tot"), [*keys, "_rg"])
+    return out.withColumn(name, F.col("_off") + F.col("_in")).drop("_rg", "_in", "_off")
+
+
 def value_ranks(long: DataFrame, strata: Sequence[str], group: str) -> DataFrame:
     """Counts per (stratum, value, group) with the value's tie size ``t`` and mid-rank.
 
-    Both windows partition by the stratum over its distinct values only, and share
-    one shuffle.
+    Ranks come from running counts over distinct values (see :func:`running_count`),
+    never from sorting raw rows.
     """
     counts = long.groupBy(*strata, "value", group).agg(F.count(F.lit(1)).alias("c"))
-    upto = Window.partitionBy(*strata).orderBy("value").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     same = Window.partitionBy(*strata, "value")
-    counts = counts.withColumn("t", F.sum("c").over(same)).withColumn("le", F.sum("c").over(upto))
+    counts = running_count(counts.withColumn("t", F.sum("c").over(same)), strata, "c", "le")
     return counts.withColumn("mid", F.col("le") - F.col("t") + (F.col("t") + 1) / 2.0)
 
 
@@ -117,9 +142,8 @@ def rank_sum_exact(
     feasible = floor_work <= F.lit(float(K.RANK_SUM_WORK))
     keys = list(strata)
     too_big = per_value.join(small.filter(~feasible).select(*strata), keys, "left_semi")
-    upto = Window.partitionBy(*keys).orderBy("value").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    mid = F.sum("t").over(upto) - F.col("t") + (F.col("t") + 1) / 2.0
-    over = too_big.withColumn("mid", mid).groupBy(*keys).agg(
+    mid = F.col("_le") - F.col("t") + (F.col("t") + 1) / 2.0
+    over = running_count(too_big, keys, "t", "_le").withColumn("mid", mid).groupBy(*keys).agg(
         F.sum("t").cast("long").alias("n"), F.sum(F.col("c1") * F.col("mid")).cast("double").alias("statistic")
     ).withColumn("p_value", F.lit(None).cast("double"))
     table = per_value.join(small.filter(feasible).select(*strata), keys, "left_semi")
@@ -230,9 +254,8 @@ def _jonckheere_normal(counts: DataFrame, keys: list[str], order: str) -> DataFr
     per_value = pooled.groupBy(*pool_keys, "value").agg(
         F.sum("c").alias("_t"), F.sum(F.when(F.col("_g") == F.col("_pool"), F.col("c")).otherwise(0)).alias("_cb")
     )
-    upto = Window.partitionBy(*pool_keys).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    mid = F.sum("_t").over(upto) - F.col("_t") + (F.col("_t") + 1) / 2.0
-    per_pool = per_value.withColumn("_mid", mid).groupBy(*pool_keys).agg(
+    mid = F.col("_le") - F.col("_t") + (F.col("_t") + 1) / 2.0
+    per_pool = running_count(per_value, pool_keys, "_t", "_le").withColumn("_mid", mid).groupBy(*pool_keys).agg(
         F.sum(F.col("_cb") * F.col("_mid")).alias("_r"), F.sum("_cb").cast("double").alias("_nb")
     )
     j = per_pool.groupBy(*keys).agg(F.sum(F.col("_r") - F.col("_nb") * (F.col("_nb") + 1) / 2.0).alias("statistic"))

@@ -203,6 +203,21 @@ def test_closed_form_tests(spark):
     assert (e.statistic, e.p_value) == pytest.approx((6.0, 0.1))
 
 
+def test_running_count_matches_brute_force_with_ties_and_a_hot_stratum(spark):
+    import random
+
+    rnd = random.Random(7)
+    rows = [("hot", float(rnd.randint(0, 300)), rnd.randint(1, 4)) for _ in range(5_000)]
+    rows += [("tiny", 2.0, 1), ("tiny", 2.0, 3), ("tiny", -1.0, 2)]
+    df = spark.createDataFrame(rows, "s string, value double, w int")
+    got = inference.running_count(df, ["s"], "w", "le", buckets=16).collect()
+    want = {}
+    for s, v, _ in rows:
+        want[(s, v)] = sum(w for s2, v2, w in rows if s2 == s and v2 <= v)
+    assert len(got) == len(rows)
+    assert all(r.le == want[(r.s, r.value)] for r in got)
+
+
 def test_rank_sum_exact_leaves_p_null_beyond_its_work_limit(spark):
     small_arm = [0.5, 1.5, 1.5, 2.5, 3.5]
     rows = [("S1", "v", 1, v) for v in small_arm] + [("S1", "v", 2, float(i)) for i in range(60_000)]
