@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions import exact as K
 from cohortlab.functions.stats import chi2_upper, f_upper, normal_two_sided, t_two_sided
-from cohortlab.session import ship_kernels, spread_by
+from cohortlab.session import materialize, ship_kernels, spread_by
 
 ship_kernels()
 
@@ -74,6 +74,9 @@ def running_count(df: DataFrame, keys: Sequence[str], weight: str, name: str, bu
     the small table of per-range totals.
     """
     keys = list(keys)
+    # The input (counts per distinct value) is read by three branches; checkpoint it
+    # once instead of recomputing its lineage for each.
+    df = materialize(df)
     probs = [i / buckets for i in range(1, buckets)]
     cuts = df.groupBy(*keys).agg(F.percentile_approx("value", probs, 1000).alias("_cuts"))
     ranged = df.join(cuts, keys).withColumn("_rg", F.size(F.filter("_cuts", lambda c: c < F.col("value")))).drop("_cuts")
