@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.exact import shapiro_wilk
 from cohortlab.operators.snapshot import CURRENT_COLUMNS
-from cohortlab.session import ship_kernels, spread_by
+from cohortlab.session import materialize, ship_kernels, spread_by
 
 ship_kernels()
 
@@ -38,6 +38,11 @@ def _text(df: DataFrame, c: str) -> F.Column:
 
 
 def _value_counts(current: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows per (study, column, text value), nulls included.
+
+    The profiles read this table twice (column sizes, then the kept values), so
+    callers checkpoint it rather than recompute the current rows for each read.
+    """
     wide = current.select("study_id", *[_text(current, c).alias(c) for c in columns])
     long = wide.unpivot("study_id", list(columns), "variable", "value")
     return long.groupBy("study_id", "variable", "value").agg(F.count(F.lit(1)).alias("n"))
@@ -53,7 +58,7 @@ def _column_sizes(counts: DataFrame) -> DataFrame:
 def profile_levels(current: DataFrame, limit: int = PROFILE_LEVEL_LIMIT) -> DataFrame:
     """Value counts, nulls included, of columns with at most ``limit`` distinct values per study."""
     cols = [c for c in CURRENT_COLUMNS if c not in ("study_id", "record_id")]
-    counts = _value_counts(current, cols)
+    counts = materialize(_value_counts(current, cols))
     small = _column_sizes(counts).filter(F.col("n_distinct") <= limit).select("study_id", "variable")
     out = counts.join(small, ["study_id", "variable"], "left_semi")
     return out.select("study_id", "variable", "value", F.col("n").cast("long"))
@@ -62,7 +67,7 @@ def profile_levels(current: DataFrame, limit: int = PROFILE_LEVEL_LIMIT) -> Data
 def profile_multiplicity(current: DataFrame, limit: int = PROFILE_LEVEL_LIMIT) -> DataFrame:
     """For columns with more than ``limit`` distinct values: how many values occur m times, plus nulls."""
     cols = [c for c in CURRENT_COLUMNS if c != "study_id"]
-    counts = _value_counts(current, cols)
+    counts = materialize(_value_counts(current, cols))
     sizes = _column_sizes(counts).filter(F.col("n_distinct") > limit)
     values = counts.filter(F.col("value").isNotNull()).join(sizes.select("study_id", "variable"), ["study_id", "variable"], "left_semi")
     times = values.groupBy("study_id", "variable", F.col("n").alias("times")).agg(F.count(F.lit(1)).alias("n_values"))
