@@ -300,7 +300,8 @@ def jonckheere_trend(long: DataFrame, strata: Sequence[str], order: str) -> Data
     larger strata get J and the tie-corrected normal approximation from Spark
     aggregates, so no unbounded table reaches a Python task. ``method`` says which.
     """
-    counts = long.groupBy(*strata, "value", order).agg(F.count(F.lit(1)).alias("c"))
+    # Counts per (stratum, value, group) feed both paths and several aggregates: built once.
+    counts = materialize(long.groupBy(*strata, "value", order).agg(F.count(F.lit(1)).alias("c")))
     present = counts.groupBy(*strata).agg(F.count_distinct(order).alias("k"), F.sum("c").alias("N"))
     present = present.filter((F.col("k") >= 2) & (F.col("N") > F.col("k")))
     fits = F.col("N").cast("double") * F.col("k") * F.lit(float(K.REPLICATES)) <= F.lit(float(K.JONCKHEERE_MC_WORK))

@@ -177,7 +177,8 @@ def weighted_pace(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrollment_forecast(spark: SparkSession, folder: str) -> DataFrame:
     params = _params(spark, folder)
-    rollup = _rollup(spark, folder)
+    # One row per subject, read by the pace and the forecast: built once.
+    rollup = materialize(_rollup(spark, folder))
     pace = progress.weighted_pace(progress.monthly_counts(rollup, params), params)
     return progress.enrollment_forecast(rollup, pace, params)
 
@@ -204,7 +205,8 @@ def active_census(spark: SparkSession, folder: str) -> DataFrame:
 
 def study_overview(spark: SparkSession, folder: str) -> DataFrame:
     params = _params(spark, folder)
-    rollup = _rollup(spark, folder)
+    # One row per subject, read by every section of the overview: built once.
+    rollup = materialize(_rollup(spark, folder))
     pace = progress.weighted_pace(progress.monthly_counts(rollup, params), params)
     return progress.study_overview(
         rollup,
