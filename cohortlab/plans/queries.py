@@ -317,7 +317,9 @@ def jonckheere_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _arm_cells(spark: SparkSession, folder: str) -> DataFrame:
-    return describe.crosstab_percent(_frame(spark, folder)).select("study_id", "variable", "level", "group", "n")
+    # One row per study, variable, level and arm; the tests read it in several
+    # branches (margins, shapes, routing), so it is checkpointed once.
+    return materialize(describe.crosstab_percent(_frame(spark, folder)).select("study_id", "variable", "level", "group", "n"))
 
 
 def chi_square(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,9 +335,7 @@ def chi_square_permutation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def association_auto(spark: SparkSession, folder: str) -> DataFrame:
-    # The cells (one row per study, variable, level and arm) feed both the routing
-    # statistics and the exact tests; checkpointing them keeps the frame from being built twice.
-    return inference.association_auto(materialize(_arm_cells(spark, folder)))
+    return inference.association_auto(_arm_cells(spark, folder))
 
 
 def _trend_rows(spark: SparkSession, folder: str) -> DataFrame:
