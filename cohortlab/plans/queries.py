@@ -263,15 +263,15 @@ def missing_by_visit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def histogram_bins(spark: SparkSession, folder: str) -> DataFrame:
-    return describe.histogram_bins(_frame(spark, folder))
+    return describe.histogram_bins(materialize(_frame(spark, folder)))
 
 
 def normality_screen(spark: SparkSession, folder: str) -> DataFrame:
-    return describe.normality_screen(_frame(spark, folder))
+    return describe.normality_screen(materialize(_frame(spark, folder)))
 
 
 def distribution_table(spark: SparkSession, folder: str) -> DataFrame:
-    return describe.distribution_table(_frame(spark, folder))
+    return describe.distribution_table(materialize(_frame(spark, folder)))
 
 
 # Hypothesis tests
