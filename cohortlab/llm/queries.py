@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.llm.contamination import benchmark_overlap
 from cohortlab.llm.near_duplicates import similar_documents
 from cohortlab.llm.passages import remove_repeated_passages
 from cohortlab.sources.tables import read_table
@@ -26,3 +27,17 @@ def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: number of distinct three-word shingles, and the smallest id among documents linked to it."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return similar_documents(docs, n=3, percent=90).withColumnRenamed("key", "doc_id")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: words, words inside benchmark passages, and the items those passages come from."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = benchmark_overlap(docs, read_table(spark, folder, "benchmark"), width=10)
+    return found.select(
+        F.col("key").alias("doc_id"),
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
