@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -30,29 +30,28 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The folder that reused intermediates and job output go to.
 
-    On a cluster this setting names storage every executor can reach, and it is only
-    read here. When it is unset (a local session) a fresh folder under the system
-    temporary directory is made and recorded in the session, so later calls agree.
+    On a cluster ``spark.checkpoint.dir`` names storage that every executor can reach; it is only
+    read here. Where it is unset, a local session gets a folder under the system's temporary
+    directory, once per session.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+    if root:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(root)
+        return root
+    if context.getCheckpointDir() is None:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise ValueError("set spark.checkpoint.dir to storage shared by all executors")
-        root = tempfile.mkdtemp(prefix="cohortlab-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortlab-ckpt-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A new, empty folder for one run under the checkpoint root."""
-    root = checkpoint_root(spark)
-    if "://" in root:
-        return f"{root.rstrip('/')}/{name}-{os.getpid()}-{os.urandom(4).hex()}"
-    os.makedirs(root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+    """A path under the checkpoint root that no other run uses; whoever writes there first makes the folder."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def ship_kernels() -> None:
