@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.contamination import benchmark_overlap
+from cohortlab.llm.fingerprints import compare_with_edits
 from cohortlab.llm.near_duplicates import similar_documents
+from cohortlab.llm.packing import pack_documents
 from cohortlab.llm.passages import remove_repeated_passages
+from cohortlab.llm.token_counts import count_tokens
 from cohortlab.sources.tables import read_table
 
 
@@ -41,3 +46,30 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: fingerprints of its text and of a partly rewritten copy, and their likeness."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return compare_with_edits(docs).withColumnRenamed("key", "doc_id")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: bytes, tokens, and whether it is longer than a 2,048-token context."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    counted = count_tokens(docs, tokenizer_file("word_bpe_49k.json"))
+    return counted.withColumnRenamed("key", "doc_id").withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1,024 tokens."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    pieces = pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), capacity_bits=10, end_id=0)
+    return pieces.select(
+        F.col("key").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
