@@ -23,7 +23,7 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, n: int) -> list[np.ndarray]:
     A text of fewer words has its whole sequence as one n-gram; one without words has none.
     """
     data, bounds = utf8(texts)
-    data = LOWER[data]
+    data = LOWER.take(data)
     starts, ends, first = split_words(data, bounds, NOT_SPACE)
     words = hash_words(data, starts, ends)
     at, document = whole_windows(first, n)

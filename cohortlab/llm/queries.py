@@ -9,12 +9,19 @@ from pyspark.sql import functions as F
 
 from cohortlab.llm.contamination import benchmark_overlap
 from cohortlab.llm.fingerprints import compare_with_edits
+from cohortlab.llm.language import predict_language, train_languages
+from cohortlab.llm.main_text import extract_main_text, learn_tag_costs
 from cohortlab.llm.near_duplicates import similar_documents
 from cohortlab.llm.packing import pack_documents
 from cohortlab.llm.passages import remove_repeated_passages
+from cohortlab.llm.quality import score_quality, train_quality
 from cohortlab.llm.token_counts import count_tokens
+from cohortlab.llm.warc import read_archives, write_archives
+from cohortlab.session import scratch_folder
 from cohortlab.sources.tables import read_table
 
+QUALITY_ACCEPTED = 0.7
+
 
 def _single_spaced(text: Column) -> Column:
     """Words joined by one space; null counts as empty."""
@@ -73,3 +80,42 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select(
         F.col("key").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def _fold(parts: int) -> Column:
+    """Which of ``parts`` parts a document belongs to, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its language as predicted by a model that never saw the held-out fifth."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    known, weights = train_languages(docs.where(_fold(5) != 0))
+    predicted = predict_language(docs, known, weights).withColumnRenamed("key", "doc_id")
+    return predicted.select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: a quality score from a model that never saw the labels of the held-out quarter."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = train_quality(docs, read_table(spark, folder, "labels").where(_fold(4) != 2), accept=QUALITY_ACCEPTED)
+    scored = score_quality(docs, model)
+    return scored.select(
+        "doc_id",
+        (_fold(4) == 2).alias("held_out"),
+        F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= QUALITY_ACCEPTED).cast("int").alias("predicted"),
+    )
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: its main text and how long that is."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, learn_tag_costs(pages)).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: its record as read back from the archives just written, which stay in the checkpoint folder."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    records = read_archives(write_archives(pages, scratch_folder(spark, "warc")))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -65,7 +65,7 @@ def split_words(data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray) -> tu
     ``first`` has one more entry than there are documents, so that document i has the
     words ``first[i]`` to ``first[i + 1] - 1``.
     """
-    inside = in_word[data]
+    inside = in_word.take(data)
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
@@ -137,6 +137,6 @@ def hashed_words(texts: pa.Array | pa.ChunkedArray, in_word: np.ndarray, lower:
     """Word hashes of a text column, and the index of each document's first word."""
     data, bounds = utf8(texts)
     if lower:
-        data = LOWER[data]
+        data = LOWER.take(data)
     starts, ends, first = split_words(data, bounds, in_word)
     return hash_words(data, starts, ends), first
