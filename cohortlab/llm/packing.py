@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 
@@ -11,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.word_table import WordTable
+from cohortlab.llm.word_table import PerWorker, WordTable
 from cohortlab.llm.words import NOT_SPACE, document_key, slices, split_words, utf8
 from cohortlab.session import ship_kernels
 
@@ -31,6 +32,9 @@ class DocumentEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.end_id = Tokenizer.from_str(tokenizer_json), end_id
+        # A special token cuts a text in two that know nothing of each other, so it can stand between words.
+        plain = [t for t in json.loads(tokenizer_json)["added_tokens"] if t["special"] and not (t["lstrip"] or t["rstrip"] or t["single_word"] or t["normalized"])]
+        self.divider, self.divider_id = (plain[0]["content"].encode(), plain[0]["id"]) if plain else (b"", -1)
         self.clear()
         self.table = WordTable(self.learn, self.clear)
 
@@ -40,10 +44,23 @@ class DocumentEncoder:
     def encode(self, texts: list[bytes]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch([t.decode() for t in texts], add_special_tokens=False)]
 
-    def learn(self, words: list[bytes]) -> None:
-        found = self.encode(words)
-        self.ids = np.concatenate([self.ids, *(np.array(f, np.uint32) for f in found)])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(f) for f in found])])
+    def learn(self, words: list[bytes], together: int = 500) -> None:
+        """Encode new words, ``together`` at a time; a run that holds the divider itself goes word by word."""
+        ids, sizes = [self.ids], []
+        for at in range(0, len(words), together):
+            some = words[at : at + together]
+            joined = self.divider.join(some)
+            if self.divider and joined.count(self.divider) == len(some) - 1:
+                found = np.array(self.encode([joined])[0], np.uint32)
+                cuts = np.flatnonzero(found == self.divider_id)
+                ids.append(np.delete(found, cuts))
+                sizes.append(np.diff(np.concatenate([[-1], cuts, [len(found)]])) - 1)
+            else:
+                each = self.encode(some)
+                ids += [np.array(e, np.uint32) for e in each]
+                sizes.append(np.array([len(e) for e in each], np.int64))
+        self.ids = np.concatenate(ids)
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))])
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, bounds)``: document i has ``ids[bounds[i]:bounds[i + 1]]``, its end id included."""
@@ -90,13 +107,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity_bits: int = 10, end
     """
     ship_kernels()
     with open(tokenizer, encoding="utf-8") as file:
-        vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
+        encoder = docs.sparkSession.sparkContext.broadcast(PerWorker(DocumentEncoder, file.read(), end_id))
     fields = pa.schema(
         [("key", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())]
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = DocumentEncoder(vocabulary.value, end_id)
+        encode = encoder.value.get()
         sequence = TaskContext.get().partitionId() << 33
         waiting = [pa.table([[]] * 5, schema=pa.schema(list(fields)[:5])) for _ in range(capacity_bits + 1)]
 
@@ -109,7 +126,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity_bits: int = 10, end
             sequence += len(pieces) // each
             return dealt
 
-        for batch in slices(batches):
+        for batch in slices(batches, limit=2 << 20):
             ids, bounds = encode(batch.column("text"))
             raw, total = ids.tobytes(), np.diff(bounds)
             full = []

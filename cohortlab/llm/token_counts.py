@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.word_table import WordTable
+from cohortlab.llm.word_table import PerWorker, WordTable
 from cohortlab.llm.words import NOT_SPACE, document_key, slices, split_words, utf8
 from cohortlab.session import ship_kernels
 
@@ -90,6 +90,27 @@ class PieceCounter:
         return counts
 
 
+class TokenCounter:
+    """Tokens of whole texts, from the counts of their distinct words."""
+
+    def __init__(self, vocabulary_json: str):
+        self.pieces = PieceCounter(vocabulary_json)
+        self.table = WordTable(self.learn, self.clear)
+        self.clear()
+
+    def clear(self) -> None:
+        self.counts = np.zeros(0, np.int64)
+
+    def learn(self, words: list[bytes]) -> None:
+        self.counts = np.concatenate([self.counts, self.pieces.count(words)])
+
+    def __call__(self, texts: pa.Array) -> np.ndarray:
+        data, bounds = utf8(texts)
+        starts, ends, first = split_words(data, bounds, NOT_SPACE)
+        numbers = self.table.number(data, starts, ends)
+        return np.diff(np.concatenate([[0], np.cumsum(self.counts[numbers])])[first])
+
+
 def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Returns ``key`` (``doc_id``, or a hash of the text where that is null), ``n_bytes`` and ``n_tokens`` for each row.
 
@@ -99,23 +120,12 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
     ship_kernels()
     with open(tokenizer, encoding="utf-8") as file:
-        vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
+        counter = docs.sparkSession.sparkContext.broadcast(PerWorker(TokenCounter, file.read()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, known = PieceCounter(vocabulary.value), [np.zeros(0, np.int64)]
-
-        def learn(words):
-            known[0] = np.concatenate([known[0], counter.count(words)])
-
-        def clear():
-            known[0] = known[0][:0]
-
-        table = WordTable(learn, clear)
-        for batch in slices(batches):
-            data, bounds = utf8(batch.column("text"))
-            starts, ends, first = split_words(data, bounds, NOT_SPACE)
-            numbers = table.number(data, starts, ends)
-            total = np.concatenate([[0], np.cumsum(known[0][numbers])])[first]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(np.diff(bounds)), pa.array(np.diff(total))], ["key", "n_bytes", "n_tokens"])
+        tokens = counter.value.get()
+        for batch in slices(batches, limit=2 << 20):
+            texts = batch.column("text")
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(np.diff(utf8(texts)[1])), pa.array(tokens(texts))], ["key", "n_bytes", "n_tokens"])
 
     return docs.select(document_key().alias("key"), F.col("text")).mapInArrow(count, "key long, n_bytes long, n_tokens long")

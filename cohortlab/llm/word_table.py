@@ -11,6 +11,19 @@ from cohortlab.llm.words import hash_words
 MOST_WORDS = 1 << 21
 
 
+class PerWorker:
+    """Makes an object on first use and keeps it. As a broadcast value it lives as long as the Python worker,
+    so what a word table has learned in one task serves the next."""
+
+    def __init__(self, make: Callable, *arguments):
+        self.make, self.arguments, self.held = make, arguments, None
+
+    def get(self):
+        if self.held is None:
+            self.held = self.make(*self.arguments)
+        return self.held
+
+
 class WordTable:
     """Numbers distinct byte strings in order of appearance; ``learn`` is given each batch of new ones.
 
