@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +17,7 @@ SIZES = (2, 3)
 UNKNOWN = "und"
 
 
-@cache
-def _letters() -> np.ndarray:
+def letter_table() -> np.ndarray:
     """Lower-case code point of each letter; 0 for everything else."""
     table = np.zeros(0x110000, np.uint32)
     for c in range(0x110000):
@@ -35,19 +33,19 @@ def letter_grams(texts: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.n
     """
     strings = [(t or "") + "  " for t in texts.to_pylist()]
     bounds = np.cumsum([0, *map(len, strings)])
-    codes = letters[np.frombuffer("".join(strings).encode("utf-32-le", "surrogatepass"), np.uint32)]
-    is_letter = codes > 0
-    seen = np.concatenate([[0], np.cumsum(is_letter)])
-    found, at = [], np.flatnonzero(is_letter)
-    at = at[at + 2 < len(codes)]
-    for n in SIZES:
-        mixed = codes[at] * np.uint32(0x9E3779B1)
-        for k in range(1, n):
-            mixed = (mixed ^ codes[at + k]) * np.uint32(0x85EBCA6B + 2 * k)
-        found.append((mixed ^ mixed >> np.uint32(15)) * np.uint32(0xC2B2AE35) >> np.uint32(32 - BITS))
-    buckets = np.stack(found, 1).ravel() if len(at) else np.zeros(0, np.uint32)
-    cuts = np.searchsorted(at, bounds) * len(SIZES)
-    return buckets, cuts, np.diff(seen[bounds]) > 0
+    codes = letters.take(np.frombuffer("".join(strings).encode("utf-32-le", "surrogatepass"), np.uint32))
+    at = np.flatnonzero(codes)
+    cuts = np.searchsorted(at, bounds)
+    # One multiplication for each character; n-grams combine the products of neighbours.
+    codes *= np.uint32(0x9E3779B1)
+    codes ^= codes >> np.uint32(15)
+    mixed, found = codes.take(at), np.empty((len(at), len(SIZES)), np.uint32)
+    for n in range(1, max(SIZES)):
+        mixed *= np.uint32(0x85EBCA6B)
+        mixed += codes.take(at + n)
+        if n + 1 in SIZES:
+            found[:, SIZES.index(n + 1)] = (mixed * np.uint32(0xC2B2AE35)) >> np.uint32(32 - BITS)
+    return found.ravel(), cuts * len(SIZES), np.diff(cuts) > 0
 
 
 def train_languages(docs: DataFrame, label: str = "lang") -> tuple[list[str], np.ndarray]:
@@ -57,10 +55,11 @@ def train_languages(docs: DataFrame, label: str = "lang") -> tuple[list[str], np
     whatever the size of the table. The corpus share of a language is not used as a prior.
     """
     ship_kernels()
+    shared = docs.sparkSession.sparkContext.broadcast(letter_table())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        letters, totals = _letters(), {}
-        for batch in slices(batches):
+        letters, totals = shared.value, {}
+        for batch in slices(batches, limit=1 << 20):
             buckets, cuts, _ = letter_grams(batch.column("text"), letters)
             names = batch.column("label").dictionary_encode()
             owner = np.repeat(names.indices.to_numpy(), np.diff(cuts)).astype(np.int64)
@@ -86,20 +85,18 @@ def predict_language(docs: DataFrame, languages: list[str], weights: np.ndarray)
     score 0, as does every text when no language was learned.
     """
     ship_kernels()
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
+    # What all languages have in common says nothing and would cost precision.
+    shared = docs.sparkSession.sparkContext.broadcast((letter_table(), weights - weights.mean(0) if languages else weights))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        letters = _letters()
-        for batch in slices(batches):
+        letters, table = shared.value
+        for batch in slices(batches, limit=1 << 20):
             buckets, cuts, lettered = letter_grams(batch.column("text"), letters)
             names, score = np.full(batch.num_rows, UNKNOWN, object), np.zeros(batch.num_rows)
-            if languages:
-                sums = np.stack([np.concatenate([[0.0], np.cumsum(row[buckets], dtype=np.float64)])[cuts] for row in shared.value], 1)
-                sums = np.diff(sums, axis=0)
-                best = sums.argmax(1)
-                chance = 1 / np.exp(sums - sums.max(1, keepdims=True)).sum(1)
-                names[lettered] = np.array(languages, object)[best[lettered]]
-                score[lettered] = chance[lettered]
+            if languages and lettered.any():
+                sums = np.stack([np.add.reduceat(row.take(buckets), cuts[:-1][lettered]) for row in table], 1).astype(np.float64)
+                names[lettered] = np.array(languages, object)[sums.argmax(1)]
+                score[lettered] = 1 / np.exp(sums - sums.max(1, keepdims=True)).sum(1)
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(names, pa.string()), pa.array(score)], ["key", "lang_pred", "score"])
 
     return docs.select(document_key().alias("key"), F.col("text")).mapInArrow(predict, "key long, lang_pred string, score double")
