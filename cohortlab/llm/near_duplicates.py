@@ -11,10 +11,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.components import connected_components
-from cohortlab.llm.words import LOWER, NOT_SPACE, document_key, hash_words, mix, slices, split_words, utf8, whole_windows, window_hashes
+from cohortlab.llm.words import (
+    LOWER,
+    NOT_SPACE,
+    document_key,
+    from_planes,
+    hash_words,
+    mix,
+    slices,
+    split_words,
+    to_planes,
+    utf8,
+    whole_windows,
+    window_hashes,
+)
 from cohortlab.session import materialize, ship_kernels
 
 BUCKETS_PER_PARTITION = 4
+SPARE_SHARE = 2
 
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, n: int) -> list[np.ndarray]:
@@ -53,13 +67,13 @@ class _Levels:
 
     Sets are put in size classes so that similar sets are in the same or in neighbouring ones.
     For a pair of classes the hash range is cut into more parts than two similar sets can
-    have differing n-grams, so at least one part holds the same n-grams in both; the signature
-    is that part's content. Spare parts make up for parts that are empty in both; a set with
-    more empty parts than that signs those as well, so no pair is missed.
+    have differing n-grams. At most that many parts differ, so of the parts that hold at least m
+    n-grams one is the same in both sets, if there are more of them than that. Each set signs the
+    content of its fullest parts, with m as large as this allows; ties in m are signed too, so no pair is missed.
     """
 
     def __init__(self, percent: int):
-        self.percent, self.limits, self.parts = percent, [1], []
+        self.percent, self.limits = percent, [1]
 
     def grow(self, size: int) -> None:
         while len(self.limits) < 3 or self.limits[-3] <= size:
@@ -78,17 +92,16 @@ class _Levels:
             most = (self.limits[k + 1] + self.limits[k + 2] - 2) * (100 - self.percent) // (100 + self.percent)
             if not most:
                 continue  # only equal sets are similar here, and those share their name
-            spare = 1 + most // 50
-            parts = most + 1 + spare
+            parts = most + 2 + most // SPARE_SHARE
             edges = (np.arange(1, parts, dtype=np.float64) * (2.0**64 / parts)).astype(np.uint64)
             cuts = np.concatenate([[0], np.searchsorted(hashes, edges), [size]])
-            signed = np.arange(parts)
-            filled = np.diff(cuts) > 0
-            if parts - np.count_nonzero(filled) <= spare:
-                signed = signed[filled]
+            held = np.diff(cuts)
+            least = np.partition(held, parts - most - 1)[parts - most - 1]
+            signed = np.flatnonzero(held >= least)
             content = sums[cuts[signed + 1]] - sums[cuts[signed]]
             found.append(mix(content + mix((signed + (k << 32)).astype(np.uint64))))
-        return np.concatenate(found) if found else np.zeros(0, np.uint64)
+        # Short signatures shuffle less; two that clash by chance only cost a comparison.
+        return np.concatenate(found) & ~np.uint64(0xFFFF) if found else np.zeros(0, np.uint64)
 
 
 def _in_turn(sets: list[np.ndarray]) -> list[np.ndarray]:
@@ -282,7 +295,7 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90, group_size
             cuts = np.searchsorted(signatures, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
             cuts = np.append(cuts, len(signatures))
             used = np.flatnonzero(np.diff(cuts))
-            packed = [(int(b), signatures[cuts[b] : cuts[b + 1]].tobytes(), nodes[cuts[b] : cuts[b + 1]].tobytes(), b"") for b in used]
+            packed = [(int(b), to_planes(signatures[cuts[b] : cuts[b + 1]]), nodes[cuts[b] : cuts[b + 1]].tobytes(), b"") for b in used]
             if len(edges):
                 packed.append((int(edges[0, 0]) & ((1 << bits) - 1), b"", b"", edges.tobytes()))
             yield pa.RecordBatch.from_arrays(
@@ -291,7 +304,8 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90, group_size
             )
 
     def meet(table: pa.Table) -> pa.Table:
-        signatures, nodes, known = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("signatures", np.uint64), ("nodes", np.int64), ("edges", np.int64)))
+        signatures = np.concatenate([from_planes(x) for x in table["signatures"].to_pylist()])
+        nodes, known = (np.frombuffer(b"".join(table[c].to_pylist()), np.int64) for c in ("nodes", "edges"))
         edges = np.unique(np.concatenate([hub_edges(signatures, nodes)[2], known.reshape(-1, 2)]), axis=0)
         return pa.table({"a": edges[:, 0], "b": edges[:, 1]})
 

@@ -10,19 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab.llm.blocks import block_of, block_shift
-from cohortlab.llm.words import NOT_SPACE, document_key, hash_words, split_words, utf8, whole_windows, window_hashes
+from cohortlab.llm.words import (
+    NOT_SPACE,
+    document_key,
+    from_planes,
+    hash_words,
+    split_words,
+    to_planes,
+    utf8,
+    whole_windows,
+    window_hashes,
+)
 from cohortlab.session import ship_kernels
 
 
-def _planes(hashes: np.ndarray) -> bytes:
-    """Sorted hashes by byte position: their leading bytes repeat, so shuffle files shrink."""
-    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _from_planes(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<u8").ravel()
-
-
 class _Block:
     """The windows of one block of documents, in document order."""
 
@@ -83,13 +84,13 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
             {
                 "bucket": pa.array(used, pa.int32()),
                 "block": pa.array(np.full(len(used), table["block"][0].as_py()), pa.int64()),
-                "hashes": pa.array([_planes(block.distinct[block.cuts[b] : block.cuts[b + 1]]) for b in used], pa.binary()),
+                "hashes": pa.array([to_planes(block.distinct[block.cuts[b] : block.cuts[b + 1]]) for b in used], pa.binary()),
             }
         )
 
     def earlier(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
-        parts = [_from_planes(x) for x in table["hashes"].to_pylist()]
+        parts = [from_planes(x) for x in table["hashes"].to_pylist()]
         cuts = np.cumsum([0, *map(len, parts)])
         every = np.concatenate(parts)
         order = np.argsort(every, kind="stable")

@@ -140,3 +140,12 @@ def hashed_words(texts: pa.Array | pa.ChunkedArray, in_word: np.ndarray, lower:
         data = LOWER.take(data)
     starts, ends, first = split_words(data, bounds, in_word)
     return hash_words(data, starts, ends), first
+
+
+def to_planes(hashes: np.ndarray) -> bytes:
+    """Sorted hashes by byte position: their leading bytes repeat, so shuffle files shrink."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<u8").ravel()
