@@ -248,7 +248,7 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90, group_size
 
     How it runs: equal sets are one node from the start, however many copies there are. Nodes
     that share a signature (see ``_Levels``) are gathered into groups; every similar pair is
-    in one group. Each group is joined in a prefix tree. A group of more than ``group_size`` nodes is cut
+    in one group or more. Each group is joined in a prefix tree. A group of more than ``group_size`` nodes is cut
     into parts, and each pair of parts is a task of its own.
     """
     ship_kernels()
@@ -306,11 +306,18 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90, group_size
     def meet(table: pa.Table) -> pa.Table:
         signatures = np.concatenate([from_planes(x) for x in table["signatures"].to_pylist()])
         nodes, known = (np.frombuffer(b"".join(table[c].to_pylist()), np.int64) for c in ("nodes", "edges"))
-        edges = np.unique(np.concatenate([hub_edges(signatures, nodes)[2], known.reshape(-1, 2)]), axis=0)
-        return pa.table({"a": edges[:, 0], "b": edges[:, 1]})
+        found, known = hub_edges(signatures, nodes)[2], np.unique(known.reshape(-1, 2), axis=0)
+        edges = np.concatenate([found, known])
+        return pa.table({"hub": edges[:, 0], "node": edges[:, 1], "inner": np.arange(len(edges)) >= len(found)})
 
     sent = texts.mapInArrow(sign, "bucket int, signatures binary, nodes binary, edges binary")
-    groups = connected_components(sent.groupBy("bucket").applyInArrow(meet, "a long, b long"))
+    # A signature's group is named by its smallest node. Scans have put nodes behind the smallest of their own
+    # batch; those follow it into the groups that it joined.
+    edges = materialize(sent.groupBy("bucket").applyInArrow(meet, "hub long, node long, inner boolean").distinct())
+    joined = edges.where("not inner").select(F.col("hub").alias("component"), F.col("node").alias("hub"))
+    followed = edges.where("inner").join(joined, "hub").select("component", "node")
+    direct = edges.select(F.col("hub").alias("component"), F.explode(F.array("hub", "node")).alias("node"))
+    groups = _merged(materialize(direct.unionByName(followed).distinct()))
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / group_size).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
@@ -345,6 +352,21 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90, group_size
     )
 
 
+def _merged(groups: DataFrame) -> DataFrame:
+    """Join groups that share most of their nodes, as those of one set of near copies do.
+
+    A group goes to the first group that holds its smallest node, if that holds three quarters of its nodes.
+    No two nodes that shared a group are parted.
+    """
+    parents = groups.where("component < node").groupBy("node").agg(F.min("component").alias("parent"))
+    moved = groups.join(parents.withColumnRenamed("node", "component"), "component")
+    there = groups.select(F.col("component").alias("parent"), "node", F.lit(1).alias("there"))
+    shared = moved.join(there, ["parent", "node"], "left").groupBy("component", "parent").agg(F.count("*").alias("n"), F.count("there").alias("both"))
+    named = connected_components(shared.where("4 * both >= 3 * n").select(F.col("component").alias("a"), F.col("parent").alias("b")))
+    named = named.select(F.col("node").alias("component"), F.col("component").alias("merged"))
+    return materialize(groups.join(named, "component", "left").select(F.coalesce("merged", "component").alias("component"), "node").distinct())
+
+
 def _repeats(documents: DataFrame) -> bool:
     """Whether some key stands in more than one row."""
     return bool(documents.groupBy("key").count().where("count > 1").limit(1).count())
