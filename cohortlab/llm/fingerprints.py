@@ -45,6 +45,7 @@ def parse(symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
         labels = _toss(labels, starts)
     cut = np.zeros(len(symbols), bool)
     cut[1:-1] = (labels[1:-1] > labels[:-2]) & (labels[1:-1] > labels[2:])
+    cut[starts[1:] - 1] = False  # the last symbol of a document has no right neighbour
     cut[starts] = True
     at = np.flatnonzero(cut)
     lengths = np.diff(np.append(at, len(symbols)))
