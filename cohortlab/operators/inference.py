@@ -109,7 +109,7 @@ def rank_sum(long: DataFrame, strata: Sequence[str] = SCORE_STRATA, group: str =
         F.sum(F.when(g == first, F.col("c"))).alias("n1"),
         F.sum(F.when(g == second, F.col("c"))).alias("n2"),
         F.sum(F.when(g == first, F.col("c") * F.col("mid"))).alias("r1"),
-        F.sum(F.col("c") * (F.col("t") * F.col("t") - 1)).alias("ties"),
+        F.sum(F.col("c") * (F.col("t").cast("double") * F.col("t") - 1)).alias("ties"),
     ).filter((F.col("n1") > 0) & (F.col("n2") > 0))
     n1, n2 = F.col("n1"), F.col("n2")
     n = n1 + n2
@@ -200,7 +200,7 @@ def kruskal_wallis(long: DataFrame, strata: Sequence[str], group: str) -> DataFr
     """Kruskal-Wallis H with tie correction on k - 1 df; needs k >= 2 non-empty groups."""
     r = value_ranks(long.filter(F.col(group).isNotNull()), strata, group)
     per = r.groupBy(*strata, group).agg(
-        F.sum("c").alias("nj"), F.sum(F.col("c") * F.col("mid")).alias("rj"), F.sum(F.col("c") * (F.col("t") * F.col("t") - 1)).alias("tj")
+        F.sum("c").alias("nj"), F.sum(F.col("c") * F.col("mid")).alias("rj"), F.sum(F.col("c") * (F.col("t").cast("double") * F.col("t") - 1)).alias("tj")
     )
     agg = per.groupBy(*strata).agg(
         F.count(F.lit(1)).alias("k"),

@@ -143,7 +143,8 @@ def subject_timeline(rollup: DataFrame) -> DataFrame:
 def visit_completion(rollup: DataFrame, schedule: DataFrame, events: Sequence[str] = ("baseline", "week_4", "week_8", "month_3", "month_6")) -> DataFrame:
     """Roster subjects reaching each follow-up visit, beside its nominal day; zeros included."""
     roster = roster_from_rollup(rollup)
-    per_study = roster.groupBy("study_id").agg(*[F.count(F.col(f"{e}_date")).alias(e) for e in events])
+    reached = roster.groupBy("study_id").agg(*[F.count(F.col(f"{e}_date")).alias(e) for e in events])
+    per_study = studies(rollup).select("study_id").join(reached, "study_id", "left").fillna(0, list(events))
     long = per_study.unpivot("study_id", list(events), "event", "n")
     sched = schedule.select(F.col("event_name").alias("event"), F.col("event_ord").cast("int"), F.col("nominal_day").cast("double"))
     out = long.join(F.broadcast(sched), "event", "left")

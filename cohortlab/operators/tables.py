@@ -33,7 +33,7 @@ TABLE_VARIABLES: list[tuple[str, str | None]] = [
 def analysis_kinds(dictionary: DataFrame, variables: Sequence[tuple[str, str | None]] = TABLE_VARIABLES) -> dict[str, int]:
     """Analysis kind per table variable, read from the data dictionary (metadata, a few rows)."""
     fields = [f for _, f in variables if f]
-    rows = dictionary.filter(F.col("variable").isin(fields)).select("variable", "analysis_kind").limit(10_000).collect()
+    rows = dictionary.filter(F.col("variable").isin(fields)).select("variable", "analysis_kind").collect()
     kinds = {r["variable"]: r["analysis_kind"] for r in rows}
     out = {}
     for v, f in variables:

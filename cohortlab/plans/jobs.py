@@ -44,7 +44,7 @@ def _manifest(spark: SparkSession, out: str, names: list[str], studies: DataFram
     """Row counts per study of each written table, zeros included, read back from the files."""
     counts = None
     for name in names:
-        c = spark.read.parquet(f"{out}/{name}").join(F.broadcast(studies), PARTITIONS, "left_semi")
+        c = spark.read.schema("study_id string, as_of date").parquet(f"{out}/{name}").join(F.broadcast(studies), PARTITIONS, "left_semi")
         c = c.groupBy(*PARTITIONS).agg(F.count(F.lit(1)).alias("n_rows")).withColumn(label, F.lit(name))
         counts = c if counts is None else counts.unionByName(c)
     grid = studies.select(*PARTITIONS, F.explode(F.array(*[F.lit(n) for n in names])).alias(label))
@@ -54,7 +54,7 @@ def _manifest(spark: SparkSession, out: str, names: list[str], studies: DataFram
     m = grid.join(counts, [*PARTITIONS, label], "left").withColumn("n_rows", F.coalesce(F.col("n_rows"), F.lit(0)).cast("long"))
     write_table(m, f"{out}/_manifest")
     cols = ["study_id", "as_of"] + ([ordinal] if ordinal else []) + [label, "n_rows"]
-    return spark.read.parquet(f"{out}/_manifest").join(F.broadcast(studies), PARTITIONS, "left_semi").select(*cols)
+    return spark.read.schema(m.schema).parquet(f"{out}/_manifest").join(F.broadcast(studies), PARTITIONS, "left_semi").select(*cols)
 
 
 def analysis_tables_build(spark: SparkSession, folder: str, out: str) -> DataFrame:
@@ -64,10 +64,12 @@ def analysis_tables_build(spark: SparkSession, folder: str, out: str) -> DataFra
     'subjects', 'roster') with the rows written.
     """
     export = read_export(spark, f"{folder}/visit_export.parquet")
-    write_table(snapshot.current_visits(export), f"{out}/visits")
+    current = snapshot.current_visits(export)
+    write_table(current, f"{out}/visits")
     write_table(snapshot.quarantined_rows(export), f"{out}/quarantine")
-    visits = spark.read.parquet(f"{out}/visits")
-    studies = visits.select(*PARTITIONS).distinct()
+    # The folder also keeps older snapshots; everything below is about those just written.
+    studies = materialize(current.select(*PARTITIONS).distinct())
+    visits = spark.read.schema(current.schema).parquet(f"{out}/visits").join(studies, PARTITIONS, "left_semi")
     layout = reshape.event_columns(visits)
     names = ["visits"]
     for e in EVENTS:

@@ -250,7 +250,7 @@ def crosstab_percent(spark: SparkSession, folder: str) -> DataFrame:
 
 def frequency_table(spark: SparkSession, folder: str) -> DataFrame:
     codebook = _codebook(spark, folder)
-    levels = [r["label"] for r in codebook.filter(F.col("variable") == "sex").orderBy("ord").select("label").limit(1000).collect()]
+    levels = [r["label"] for r in codebook.filter(F.col("variable") == "sex").orderBy("ord").select("label").collect()]
     return describe.frequency_table(_frame(spark, folder), "sex_label", levels)
 
 

@@ -82,7 +82,7 @@ def read_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     """
     if fmt == "csv":
         body = T.StructType([f for f in EXPORT_SCHEMA.fields if f.name != "source_file"])
-        df = spark.read.schema(body).option("header", True).option("mode", "PERMISSIVE").csv(path)
+        df = spark.read.schema(body).option("header", True).option("enforceSchema", False).option("mode", "PERMISSIVE").csv(path)
         df = df.withColumn("source_file", F.col("_metadata.file_name"))
     else:
         df = spark.read.schema(EXPORT_SCHEMA).parquet(path)

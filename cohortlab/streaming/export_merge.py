@@ -3,14 +3,13 @@
 A Structured Streaming file source reads the landing folder with the declared
 export schema. Each micro-batch finds, per study, its newest file in the batch;
 if that file is newer than the study's newest file merged so far (kept in a small
-state table), the study's partition of the visits table is replaced by that
-file's current rows (repeats collapsed, conflicting keys quarantined). Older
-files change nothing.
+state table), or another part of it, the study's partition of the visits table is replaced by that
+export's current rows (repeats collapsed, conflicting keys quarantined), read from all of its
+parts that have landed. Older files change nothing.
 
 Restarts are safe: the stream's checkpoint records which files were processed,
 and every write is a dynamic overwrite of whole study partitions, so replaying a
-batch rewrites the same rows, and a batch whose state was already updated finds
-nothing newer to do.
+batch rewrites the same rows.
 """
 
 from __future__ import annotations
@@ -34,7 +33,7 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("study_id").parquet(path)
 
 
-def merge_batch(batch: DataFrame, out: str) -> None:
+def merge_batch(batch: DataFrame, landing: str, out: str) -> None:
     """Apply one batch of landed export rows to the visits table under ``out``."""
     spark = batch.sparkSession
     files = snapshot.ranked_files(batch).filter(F.col("file_rank") == 1).select("study_id", "source_file", "export_ts", "as_of")
@@ -42,14 +41,15 @@ def merge_batch(batch: DataFrame, out: str) -> None:
     if _path_exists(spark, state_path):
         state = spark.read.parquet(state_path).select("study_id", F.col("export_ts").alias("merged_ts"))
         files = files.join(state, "study_id", "left")
-        files = files.filter(F.col("merged_ts").isNull() | (F.col("export_ts") > F.col("merged_ts"))).drop("merged_ts")
+        files = files.filter(F.col("merged_ts").isNull() | (F.col("export_ts") >= F.col("merged_ts"))).drop("merged_ts")
     winners = files.limit(STATE_CAP + 1).collect()
     if not winners:
         return
     if len(winners) > STATE_CAP:
         raise ValueError("too many studies in one batch")
     chosen = spark.createDataFrame(winners, "study_id string, source_file string, export_ts timestamp, as_of date")
-    rows = batch.join(F.broadcast(chosen.select("study_id", "source_file", "as_of")), ["study_id", "source_file"], "inner")
+    landed = spark.read.schema(EXPORT_SCHEMA).parquet(landing).select(*EXPORT_COLUMNS)
+    rows = landed.join(F.broadcast(chosen.select("study_id", "source_file", "as_of")), ["study_id", "source_file"], "inner")
     _write(snapshot.current_from_rows(rows), f"{out}/visits")
     _write(snapshot.conflicting_rows(rows), f"{out}/quarantine")
     _write(chosen, state_path)
@@ -70,7 +70,7 @@ def merge_export_stream(spark: SparkSession, landing: str, out: str, max_files_p
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            merge_batch(batch, out)
+            merge_batch(batch, landing, out)
         finally:
             batch.unpersist()
 
