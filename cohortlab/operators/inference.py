@@ -51,13 +51,20 @@ def welch_t(long: DataFrame, strata: Sequence[str] = SCORE_STRATA, group: str =
         F.avg(F.when(g == second, v)).alias("m2"),
         F.var_samp(F.when(g == second, v)).alias("v2"),
     )
-    agg = agg.filter((F.col("n1") >= 2) & (F.col("n2") >= 2) & ~((F.col("v1") == 0) & (F.col("v2") == 0)))
+    testable, t, df = welch_columns()
+    agg = agg.filter(testable)
+    out = agg.select(*strata, (F.col("n1") + F.col("n2")).cast("long").alias("n"), t.alias("statistic"), df.alias("df"), "n1", "n2", "m1", "m2", "v1", "v2")
+    return out.withColumn("p_value", t_two_sided(F.col("statistic"), F.col("df")))
+
+
+def welch_columns() -> tuple[F.Column, F.Column, F.Column]:
+    """Whether Welch's test applies, its t and its df, from columns n1, m1, v1, n2, m2 and v2."""
+    testable = (F.col("n1") >= 2) & (F.col("n2") >= 2) & ~((F.col("v1") == 0) & (F.col("v2") == 0))
     a = F.col("v1") / F.col("n1")
     b = F.col("v2") / F.col("n2")
     t = (F.col("m1") - F.col("m2")) / F.sqrt(a + b)
     df = (a + b) ** 2 / (a**2 / (F.col("n1") - 1) + b**2 / (F.col("n2") - 1))
-    out = agg.select(*strata, (F.col("n1") + F.col("n2")).cast("long").alias("n"), t.alias("statistic"), df.alias("df"), "n1", "n2", "m1", "m2", "v1", "v2")
-    return out.withColumn("p_value", t_two_sided(F.col("statistic"), F.col("df")))
+    return testable, t, df
 
 
 # Value ranges per stratum for running counts; a hot stratum is spread over this many tasks.

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.dates import DAYS_PER_MONTH
-from cohortlab.operators.reshape import roster_from_rollup
+from cohortlab.operators.reshape import roster_from_rollup, with_status
 
 # Enrollment stages in funnel order: output name and the subject flag that passes it.
 FUNNEL_STAGES = [
@@ -347,6 +347,52 @@ def completion_forecast(attrition: DataFrame, params: DataFrame) -> DataFrame:
     return base.select("study_id", F.col("expected").cast("double"), "overall_1", "need", new_goal.cast("long").alias("new_goal"))
 
 
+def completion_outlook(attrition: DataFrame, params: DataFrame) -> DataFrame:
+    """Expected completers per study, split into those who completed and those still on study.
+
+    Expected totals are whole subjects, rounded down; one within 1e-9 of the next whole number counts as it.
+    """
+    per = attrition.groupBy("study_id").agg(
+        F.sum("pending").alias("n_retained"),
+        F.sum(F.when(F.col("stage") == 3, F.col("pending"))).alias("n_completed"),
+        F.sum(F.col("overall") * F.col("pending")).alias("expected"),
+    )
+    per = per.filter(F.col("n_retained").isNotNull()).join(_params(params), "study_id", "left")
+    total = F.floor(F.col("expected") + 1e-9).cast("long")
+    missing = F.col("completion_goal") - total
+    return per.select(
+        "study_id",
+        "n_retained",
+        "n_completed",
+        (F.col("n_retained") - F.col("n_completed")).alias("n_on_study"),
+        total.alias("expected_total"),
+        (total - F.col("n_completed")).alias("expected_on_study"),
+        F.when(missing < 0, 0).otherwise(missing).cast("long").alias("shortfall"),
+    )
+
+
+def site_summary(rollup: DataFrame) -> DataFrame:
+    """Enrollment and completion per site; subjects without a site form a row of their own.
+
+    A subject belongs to the site of its screening row, or else of its first row that names one.
+    """
+    subjects = with_status(rollup).withColumn("site", F.coalesce("screening_site", "first_site"))
+    randomized = F.coalesce(F.col("randomized"), F.lit(False))
+    out = subjects.groupBy("study_id", "site").agg(
+        F.count(F.lit(1)).alias("n_subjects"),
+        F.count_if("screened").alias("n_screened"),
+        F.count_if(randomized).alias("n_randomized"),
+        F.count_if(randomized & (F.col("status") == "Active")).alias("n_active"),
+        F.count_if(randomized & (F.col("status") == "Completed")).alias("n_completed"),
+        F.count_if(randomized & (F.col("status") == "Did Not Complete")).alias("n_not_completed"),
+        F.min(F.when(randomized, F.col("start"))).alias("first_start"),
+        F.max(F.when(randomized, F.col("start"))).alias("last_start"),
+    )
+    counts = ["n_subjects", "n_screened", "n_randomized", "n_active", "n_completed", "n_not_completed"]
+    pct = F.try_divide(100.0 * F.col("n_completed"), F.col("n_randomized"))
+    return out.select("study_id", "site", *counts, pct.alias("pct_completed"), "first_start", "last_start")
+
+
 def active_census(rollup: DataFrame) -> DataFrame:
     """Daily retained, completed and on-study counts of randomized subjects up to as-of."""
     roster = roster_from_rollup(rollup).filter(F.col("start").isNotNull())

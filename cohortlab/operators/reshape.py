@@ -126,6 +126,7 @@ def subject_rollup(current: DataFrame, codebook: DataFrame | None = None) -> Dat
         F.max(F.when(scr, F.col("sbp"))).alias("sbp"),
         F.max(F.when(scr, F.col("dbp"))).alias("dbp"),
         F.max(F.when(scr, F.col("site"))).alias("screening_site"),
+        F.min_by("site", F.when(F.col("site").isNotNull(), F.struct(F.coalesce(F.col("event_ord"), F.lit(len(EVENTS) + 1)), ev))).alias("first_site"),
     ]
     out = current.groupBy(*SUBJECT).agg(*aggs)
     if maps:
@@ -160,7 +161,11 @@ def _last_day() -> F.Column:
 
 def roster_from_rollup(rollup: DataFrame) -> DataFrame:
     """Randomized subjects with start, end, days on study and status; unnumbered."""
-    r = rollup.filter(F.col("randomized"))
+    return with_status(rollup.filter(F.col("randomized")))
+
+
+def with_status(r: DataFrame) -> DataFrame:
+    """Subjects with start, end, days on study and status as of the export."""
     start = F.col("screening_date")
     end = F.coalesce(F.col("month_6_date"), F.col("lost_to_follow_up_date"))
     completed = F.col("month_6_date").isNotNull()

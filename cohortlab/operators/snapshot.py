@@ -199,23 +199,26 @@ def current_visits(export: DataFrame) -> DataFrame:
 def current_from_rows(rows: DataFrame) -> DataFrame:
     """Current-visit rows from raw rows of one file per study that carry ``as_of``.
 
-    Exact repeats collapse in a partial aggregation before the first shuffle. The
-    distinct versions are then hash-partitioned by subject once; counting versions
-    per (subject, event) is a window inside those partitions, and the result stays
-    partitioned by subject, so per-subject roll-ups and windows downstream reuse
-    this partitioning instead of shuffling again.
+    Rows are hash-partitioned by subject once. Collapsing exact repeats and counting
+    versions per (subject, event) run inside those partitions, and the result stays
+    partitioned by subject, so per-subject roll-ups and windows downstream reuse it.
     """
-    versions = _versions(rows, ["as_of"]).withColumns(
+    versions = subject_versions(rows, ["as_of"])
+    n_versions = F.count(F.lit(1)).over(Window.partitionBy(*KEY))
+    accepted = versions.withColumn("_n_versions", n_versions).filter(F.col("_n_versions") == 1)
+    return _to_current(accepted).select(*CURRENT_COLUMNS)
+
+
+def subject_versions(rows: DataFrame, carry: list[str]) -> DataFrame:
+    """Distinct raw rows with cleaned keys, partitioned by subject in a single shuffle."""
+    keyed = rows.withColumns(
         {
             "study_id": F.nullif("study_id", F.lit("")),
             "record_id": F.nullif("record_id", F.lit("")),
-            "event": F.nullif("event", F.lit("")),
+            "event": F.nullif(event_name(F.col("redcap_event_name")), F.lit("")),
         }
     )
-    by_subject = versions.repartition(*SUBJECT)
-    n_versions = F.count(F.lit(1)).over(Window.partitionBy(*KEY))
-    accepted = by_subject.withColumn("_n_versions", n_versions).filter(F.col("_n_versions") == 1)
-    return _to_current(accepted).select(*CURRENT_COLUMNS)
+    return keyed.repartition(*SUBJECT).groupBy(*EXPORT_COLUMNS, "event", *carry).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
 def conflicting_rows(rows: DataFrame) -> DataFrame:

@@ -15,10 +15,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cohortlab.operators import clean, describe, progress, reshape, snapshot, tables
+from cohortlab.operators import clean, describe, history, progress, release, reshape, review, snapshot, tables
 from cohortlab.operators.snapshot import EVENTS
-from cohortlab.session import materialize
+from cohortlab.session import materialize, path_exists
 from cohortlab.sources.tables import read_export, read_table
 
 PARTITIONS = ["study_id", "as_of"]
@@ -162,3 +163,78 @@ def progress_report(spark: SparkSession, folder: str, out: str) -> DataFrame:
     for name in REPORT_SECTIONS:
         write_table(_with_as_of(sections[name](), studies), f"{out}/{name}")
     return _manifest(spark, out, REPORT_SECTIONS, studies, "section", ordinal="section_ord")
+
+
+def replace_studies(df: DataFrame, studies: DataFrame, path: str) -> None:
+    """Write ``df`` by study, replacing all that ``path`` held for ``studies``, also where ``df`` has no row.
+
+    A study's partition is replaced only if something is written to it, so each gets one more row with
+    ``filler`` true. :func:`read_studies` leaves those rows out.
+    """
+    fillers = studies.select("study_id").distinct().withColumn("filler", F.lit(True))
+    rows = df.withColumn("filler", F.lit(False)).unionByName(fillers, allowMissingColumns=True)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("study_id").parquet(path)
+
+
+def read_studies(like: DataFrame, path: str) -> DataFrame:
+    """The table written by :func:`replace_studies`, in the columns of ``like``."""
+    schema = T.StructType([*like.schema.fields, T.StructField("filler", T.BooleanType())])
+    return like.sparkSession.read.schema(schema).parquet(path).filter(~F.col("filler")).select(*like.columns)
+
+
+def edit_checks(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Check every current record; write the discrepancies, their counts and the records without any.
+
+    A rerun replaces the lists of the studies in the export. Returns the discrepancies of those studies.
+    """
+    current = snapshot.current_visits(read_export(spark, f"{folder}/visit_export.parquet"))
+    checked = materialize(review.with_failures(current, read_table(spark, folder, "codebook")))
+    studies = checked.select("study_id").distinct()
+    found = review.discrepancies(checked)
+    replace_studies(found, studies, f"{out}/discrepancies")
+    replace_studies(found.groupBy("study_id", "site", "rule").agg(F.count(F.lit(1)).alias("n")), studies, f"{out}/discrepancy_counts")
+    replace_studies(checked.filter(F.size("failures") == 0).drop("failures"), studies, f"{out}/passed_records")
+    return read_studies(found, f"{out}/discrepancies").join(studies, "study_id", "left_semi")
+
+
+def visit_windows(spark: SparkSession, folder: str, out: str, width: int = review.WINDOW_DAYS) -> DataFrame:
+    """Write the early and late visits with their offsets; return the counts per study, site and event."""
+    current = snapshot.current_visits(read_export(spark, f"{folder}/visit_export.parquet"))
+    offsets = materialize(review.visit_offsets(current, read_table(spark, folder, "event_schedule"), width))
+    replace_studies(offsets.filter(F.col("timing").isNotNull()), offsets, f"{out}/visits_outside_window")
+    return review.visit_windows(offsets)
+
+
+def record_history(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Bring the version history up to date with the export files; return the whole history.
+
+    Only studies whose set of files changed since the last run are rebuilt, each as a whole, so a rerun gives
+    the same history. The files seen are written last: a run that stops half way is repeated by the next.
+    """
+    export = read_export(spark, f"{folder}/visit_export.parquet")
+    files = export.select("study_id", "source_file").distinct()
+    changed = files
+    if path_exists(spark, f"{out}/files"):
+        changed = files.join(read_studies(files, f"{out}/files"), files.columns, "left_anti")
+    changed = materialize(changed.select("study_id").distinct())
+    versions = history.record_history(export.join(changed, "study_id", "left_semi"))
+    replace_studies(versions, changed, f"{out}/history")
+    replace_studies(files.join(changed, "study_id", "left_semi"), changed, f"{out}/files")
+    return read_studies(versions, f"{out}/history")
+
+
+def release_dataset(spark: SparkSession, folder: str, out: str, k: int = release.SMALLEST_CLASS) -> DataFrame:
+    """Publish the de-identified table and a report of subjects withheld or left out.
+
+    Each release goes to a folder of its own, and is refused if a class in it is smaller than ``k``.
+    """
+    current = snapshot.current_visits(read_export(spark, f"{folder}/visit_export.parquet"))
+    rollup = reshape.subject_rollup(current, read_table(spark, folder, "codebook"))
+    subjects = materialize(release.shared_subjects(rollup))
+    decisions = materialize(release.class_decisions(subjects, k))
+    released = materialize(release.release_dataset(subjects, decisions))
+    if not released.groupBy(*release.CLASS).count().filter(F.col("count") < k).isEmpty():
+        raise ValueError(f"a class of fewer than {k} subjects would be released")
+    released.write.partitionBy("study_id").parquet(f"{out}/subjects")
+    release.release_report(decisions).write.parquet(f"{out}/report")
+    return spark.read.schema(released.schema).parquet(f"{out}/subjects").select(*released.columns)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.operators import clean, describe, documents, inference, progress, reshape, snapshot, tables
+from cohortlab.operators import clean, describe, documents, inference, outcomes, progress, reshape, snapshot, tables
 from cohortlab.plans import jobs
 from cohortlab.session import materialize, scratch_folder
 from cohortlab.sources.tables import read_export, read_table
@@ -199,6 +199,18 @@ def completion_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return progress.completion_forecast(progress.attrition_table(_rollup(spark, folder)), _params(spark, folder))
 
 
+def completion_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    return progress.completion_outlook(progress.attrition_table(_rollup(spark, folder)), _params(spark, folder))
+
+
+def site_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return progress.site_summary(_rollup(spark, folder))
+
+
+def retention_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.retention_curve(_rollup(spark, folder))
+
+
 def active_census(spark: SparkSession, folder: str) -> DataFrame:
     return progress.active_census(_rollup(spark, folder))
 
@@ -286,6 +298,10 @@ def welch_t(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("study_id", "event", "variable", "n", "statistic", "df", "p_value")
 
 
+def outcome_change(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.outcome_change(_scores(spark, folder))
+
+
 def rank_sum(spark: SparkSession, folder: str) -> DataFrame:
     out = inference.rank_sum(_scores(spark, folder))
     return out.select("study_id", "event", "variable", "n", "statistic", "z", "p_value")
@@ -436,3 +452,20 @@ def comparison_tables_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def progress_report(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.progress_report(spark, folder, scratch_folder(spark, "progress-report"))
+
+
+def edit_checks(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.edit_checks(spark, folder, scratch_folder(spark, "edit-checks"))
+
+
+def visit_windows(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.visit_windows(spark, folder, scratch_folder(spark, "visit-windows"))
+
+
+def record_history(spark: SparkSession, folder: str) -> DataFrame:
+    versions = jobs.record_history(spark, folder, scratch_folder(spark, "record-history"))
+    return versions.select("study_id", "record_id", "event", "version", "valid_from", "valid_to", "n_files")
+
+
+def release_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.release_dataset(spark, folder, scratch_folder(spark, "release"))

@@ -18,17 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import snapshot
+from cohortlab.session import path_exists
 from cohortlab.sources.tables import EXPORT_COLUMNS, EXPORT_SCHEMA
 
 STATE_CAP = 1_000_000
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("study_id").parquet(path)
 
@@ -38,7 +33,7 @@ def merge_batch(batch: DataFrame, landing: str, out: str) -> None:
     spark = batch.sparkSession
     files = snapshot.ranked_files(batch).filter(F.col("file_rank") == 1).select("study_id", "source_file", "export_ts", "as_of")
     state_path = f"{out}/state"
-    if _path_exists(spark, state_path):
+    if path_exists(spark, state_path):
         state = spark.read.parquet(state_path).select("study_id", F.col("export_ts").alias("merged_ts"))
         files = files.join(state, "study_id", "left")
         files = files.filter(F.col("merged_ts").isNull() | (F.col("export_ts") >= F.col("merged_ts"))).drop("merged_ts")
