@@ -436,17 +436,17 @@ def association_auto(cells: DataFrame, strata: Sequence[str] = ("study_id", "var
 # ---------------------------------------------------------------- trend in proportions
 
 
-def _band_table(rows: DataFrame, band: str, band_ord: str, outcome: str) -> DataFrame:
-    per = rows.groupBy("study_id", band_ord).agg(F.count(F.lit(1)).alias("nb"), F.sum(outcome).alias("hb"))
-    score = Window.partitionBy("study_id").orderBy(band_ord)
+def _band_table(rows: DataFrame, strata: Sequence[str], band_ord: str, outcome: str) -> DataFrame:
+    per = rows.groupBy(*strata, band_ord).agg(F.count(F.lit(1)).alias("nb"), F.sum(outcome).alias("hb"))
+    score = Window.partitionBy(*strata).orderBy(band_ord)
     return per.withColumn("score", F.row_number().over(score))
 
 
-def armitage_trend(rows: DataFrame, band_ord: str = "trend_ord", outcome: str = "htn") -> DataFrame:
+def armitage_trend(rows: DataFrame, band_ord: str = "trend_ord", outcome: str = "htn", strata: Sequence[str] = ("study_id",)) -> DataFrame:
     """Cochran-Armitage trend of a 0/1 outcome over ordered bands scored 1..k: (N - 1) r^2 on 1 df."""
-    t = _band_table(rows, "band", band_ord, outcome)
+    t = _band_table(rows, strata, band_ord, outcome)
     s = F.col("score").cast("double")
-    agg = t.groupBy("study_id").agg(
+    agg = t.groupBy(*strata).agg(
         F.count(F.lit(1)).alias("k"),
         F.sum("nb").alias("N"),
         F.sum(F.col("nb") * s).alias("sx"),
@@ -458,31 +458,30 @@ def armitage_trend(rows: DataFrame, band_ord: str = "trend_ord", outcome: str =
     num = n * F.col("sxy") - F.col("sx") * F.col("sy")
     den = (n * F.col("sxx") - F.col("sx") ** 2) * (n * F.col("sy") - F.col("sy") ** 2)
     stat = (n - 1) * num * num / den
-    out = agg.select("study_id", F.col("N").cast("long").alias("n"), stat.alias("statistic"))
+    out = agg.select(*strata, F.col("N").cast("long").alias("n"), stat.alias("statistic"))
     return out.withColumn("p_value", chi2_upper(F.col("statistic"), F.lit(1.0)))
 
 
-def armitage_permutation(rows: DataFrame, band_ord: str = "trend_ord", outcome: str = "htn") -> DataFrame:
+def armitage_permutation(rows: DataFrame, band_ord: str = "trend_ord", outcome: str = "htn", strata: Sequence[str] = ("study_id",)) -> DataFrame:
     """The trend statistic with a Monte Carlo p (outcome permuted among subjects, 50,000 times),
     for studies with an expected cell count below 5."""
-    t = _band_table(rows, "band", band_ord, outcome)
-    tot = Window.partitionBy("study_id")
+    t = _band_table(rows, strata, band_ord, outcome)
+    tot = Window.partitionBy(*strata)
     t = t.withColumn("N", F.sum("nb").over(tot)).withColumn("H", F.sum("hb").over(tot)).withColumn("k", F.count(F.lit(1)).over(tot))
     t = t.filter((F.col("k") >= 2) & (F.col("H") > 0) & (F.col("H") < F.col("N")))
     e_min = F.least(F.col("nb") * F.col("H") / F.col("N"), F.col("nb") * (F.col("N") - F.col("H")) / F.col("N"))
-    small = t.groupBy("study_id").agg(F.min(e_min).alias("emin")).filter(F.col("emin") < MIN_EXPECTED)
-    t = t.join(small.select("study_id"), "study_id", "left_semi")
+    small = t.groupBy(*strata).agg(F.min(e_min).alias("emin")).filter(F.col("emin") < MIN_EXPECTED)
+    t = t.join(small.select(*strata), list(strata), "left_semi")
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("score")
         nb = pdf["nb"].to_numpy()
         hb = pdf["hb"].to_numpy()
-        sid = pdf["study_id"].iloc[0]
+        key = {c: pdf[c].iloc[0] for c in strata}
         stat = float(K.armitage_stat(nb, hb))
-        p = K.armitage_mc_p(nb, hb, K.seeded_rng("armitage", sid))
-        return pd.DataFrame({"study_id": [sid], "n": [int(nb.sum())], "statistic": [stat], "p_value": [p]})
+        p = K.armitage_mc_p(nb, hb, K.seeded_rng("armitage", *key.values()))
+        return pd.DataFrame({**{c: [v] for c, v in key.items()}, "n": [int(nb.sum())], "statistic": [stat], "p_value": [p]})
 
-    t = spread_by(t.select("study_id", "score", F.col("nb").cast("long"), F.col("hb").cast("long")), ["study_id"])
-    return t.groupBy("study_id").applyInPandas(
-        run, "study_id string, n long, statistic double, p_value double"
-    )
+    t = spread_by(t.select(*strata, "score", F.col("nb").cast("long"), F.col("hb").cast("long")), list(strata))
+    schema = ", ".join(f"{c} string" for c in strata) + ", n long, statistic double, p_value double"
+    return t.groupBy(*strata).applyInPandas(run, schema)

@@ -125,6 +125,9 @@ def subject_rollup(current: DataFrame, codebook: DataFrame | None = None) -> Dat
         F.max(F.when(scr, F.col("bmi"))).alias("bmi"),
         F.max(F.when(scr, F.col("sbp"))).alias("sbp"),
         F.max(F.when(scr, F.col("dbp"))).alias("dbp"),
+        F.max(F.when(scr, F.col("htn"))).alias("htn"),
+        F.max(F.when(ev == "baseline", F.col("quest1"))).alias("quest1"),
+        F.max(F.when(ev == "baseline", F.col("quest2"))).alias("quest2"),
         F.max(F.when(scr, F.col("site"))).alias("screening_site"),
         F.min_by("site", F.when(F.col("site").isNotNull(), F.struct(F.coalesce(F.col("event_ord"), F.lit(len(EVENTS) + 1)), ev))).alias("first_site"),
     ]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.formatting import format_number, format_percent, format_pvalue, format_quantile
 from cohortlab.functions.stats import with_t_quantile
 from cohortlab.operators import describe, inference
+from cohortlab.operators.clean import BMI_BANDS
 
 # Analysis variables of the summary tables, in display order, with the dictionary
 # field whose analysis kind they take (None: always categorical, kind 2).
@@ -250,6 +251,55 @@ def table_multi_group(frame: DataFrame, kinds: dict[str, int], group: str = "sit
     return out.select("study_id", "variable", "level", F.col(group).alias("site"), "stat", "v1", "v2", "v3", "test", "p_value")
 
 
+# Variables of the table across ordered groups, with the trend test of the numeric ones.
+TREND_NUMERIC = {"age": "anova_trend", "sbp": "anova_trend", "dbp": "anova_trend", "quest1": "jonckheere_trend", "quest2": "jonckheere_trend"}
+TREND_CATEGORICAL = ["sex_label", "group", "htn"]
+
+
+def trend_tests(rows: DataFrame, band: str) -> DataFrame:
+    """One trend test per study and variable over bands numbered by ``trend_ord``.
+
+    Named wherever a variable has values in two bands (and two levels); its p-value may still be null.
+    """
+    strata = ["study_id", "variable"]
+    values = rows.unpivot(["study_id", "trend_ord"], list(TREND_NUMERIC), "variable", "value").filter(F.col("value").isNotNull())
+    ranked = F.col("variable").isin([v for v, t in TREND_NUMERIC.items() if t == "jonckheere_trend"])
+    numeric = inference.anova_trend(values.filter(~ranked), strata, "trend_ord").select(*strata, "p_value")
+    numeric = numeric.unionByName(inference.jonckheere_trend(values.filter(ranked), strata, "trend_ord").select(*strata, "p_value"))
+    testable = values.groupBy(*strata).agg(F.count_distinct("trend_ord").alias("k")).filter("k >= 2")
+    name = F.when(ranked, F.lit("jonckheere_trend")).otherwise(F.lit("anova_trend"))
+    numeric = testable.select(*strata, name.alias("test")).join(numeric, strata, "left")
+
+    text = rows.select("study_id", "trend_ord", band, *[F.col(v).cast("string").alias(v) for v in TREND_CATEGORICAL])
+    levels = text.unpivot(["study_id", "trend_ord", band], TREND_CATEGORICAL, "variable", "level").filter(F.col("level").isNotNull())
+    shape = levels.groupBy(*strata).agg(F.count_distinct("level").alias("r"), F.min("level").alias("_first"))
+    binary = levels.join(shape.filter("r = 2"), strata).withColumn("outcome", (F.col("level") != F.col("_first")).cast("int"))
+    permuted = inference.armitage_permutation(binary, "trend_ord", "outcome", strata).select(*strata, F.lit("armitage_permutation").alias("test"), "p_value")
+    trend = inference.armitage_trend(binary, "trend_ord", "outcome", strata).join(permuted, strata, "left_anti")
+    cells = levels.join(shape.filter("r > 2"), strata, "left_semi").groupBy(*strata, "level", band).agg(F.count(F.lit(1)).alias("n"))
+    other = inference.association_auto(cells, strata, "level", band).select(*strata, F.lit("association_auto").alias("test"), "p_value")
+    return numeric.unionByName(permuted).unionByName(trend.select(*strata, F.lit("armitage_trend").alias("test"), "p_value")).unionByName(other)
+
+
+def table_ordered_groups(subjects: DataFrame, band: str = "bmi_band", order: Sequence[str] = BMI_BANDS) -> DataFrame:
+    """Statistics of each variable within ordered groups of randomized subjects, with one trend test each.
+
+    Levels are those seen in the study, zero counts included; an arm variable with two levels shows only
+    the first arm, since the other is its complement.
+    """
+    rows = subjects.filter(F.col(band).isNotNull()).withColumn("trend_ord", F.array_position(F.array(*[F.lit(b) for b in order]), F.col(band)).cast("int"))
+    keys = ["study_id", "variable", "level", band]
+    stats = ["mean", "sd", "median", "q1", "q3", "min", "max"]
+    long = rows.unpivot(["study_id", band], list(TREND_NUMERIC), "variable", "value")
+    numeric = long.groupBy("study_id", "variable", band).agg(*describe._stats(F.col("value"))).withColumn("level", F.lit(None).cast("string"))
+    cells = multi_group_cells(rows, TREND_CATEGORICAL, band)
+    n_levels = F.count(F.lit(1)).over(Window.partitionBy("study_id", "variable", band))
+    cells = cells.withColumn("_levels", n_levels).filter((F.col("variable") != "group") | (F.col("_levels") != 2) | (F.col("level") == "1"))
+    out = numeric.select(*keys, "n", *stats).unionByName(cells.select(*keys, "n", "pct"), allowMissingColumns=True)
+    out = out.join(trend_tests(rows, band), ["study_id", "variable"], "left")
+    return out.select("study_id", "variable", "level", F.col(band).alias("band"), F.col("n").cast("long"), "pct", *stats, "test", "p_value")
+
+
 def table_by_visit(measured: DataFrame, schedule: DataFrame, measures: Sequence[str] = ("height", "weight", "bmi", "sbp", "dbp")) -> DataFrame:
     """Per study, measure and visit present: n, nulls, mean, SD and quartiles; screening shows as Baseline."""
     long = measured.select("study_id", "event", *measures).unpivot(["study_id", "event"], list(measures), "variable", "value")

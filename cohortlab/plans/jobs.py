@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from cohortlab.operators import clean, describe, history, progress, release, reshape, review, snapshot, tables
 from cohortlab.operators.snapshot import EVENTS
 from cohortlab.session import materialize, path_exists
+from cohortlab.sources.csv_exports import read_csv_exports
 from cohortlab.sources.tables import read_export, read_table
 
 PARTITIONS = ["study_id", "as_of"]
@@ -238,3 +239,19 @@ def release_dataset(spark: SparkSession, folder: str, out: str, k: int = release
     released.write.partitionBy("study_id").parquet(f"{out}/subjects")
     release.release_report(decisions).write.parquet(f"{out}/report")
     return spark.read.schema(released.schema).parquet(f"{out}/subjects").select(*released.columns)
+
+
+def import_exports(spark: SparkSession, landing: str, dictionary: DataFrame, out: str) -> DataFrame:
+    """Load a folder of raw CSV exports into one typed table by study, in a new folder ``out``.
+
+    Malformed records and the names of refused files are written beside it. Columns carry the data
+    dictionary's labels as their descriptions.
+    """
+    records, malformed, refused = read_csv_exports(spark, landing)
+    labels = {r.variable: r.field_label for r in dictionary.select("variable", "field_label").collect()}
+    described = [F.col(c).alias(c, metadata={"comment": labels[c]}) if c in labels else F.col(c) for c in records.columns]
+    records = records.select(*described)
+    records.write.partitionBy("study_id").parquet(f"{out}/exports")
+    malformed.write.parquet(f"{out}/malformed_records")
+    refused.write.parquet(f"{out}/refused_files")
+    return spark.read.schema(records.schema).parquet(f"{out}/exports").select(*records.columns)

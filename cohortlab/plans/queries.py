@@ -391,6 +391,12 @@ def table_multi_group(spark: SparkSession, folder: str) -> DataFrame:
     return tables.table_multi_group(materialize(_frame(spark, folder)), _kinds(spark, folder))
 
 
+def table_ordered_groups(spark: SparkSession, folder: str) -> DataFrame:
+    subjects = _rollup(spark, folder, labelled=True).filter("randomized")
+    columns = ["study_id", "bmi_band", *tables.TREND_NUMERIC, *tables.TREND_CATEGORICAL]
+    return tables.table_ordered_groups(materialize(subjects.select(*columns)))
+
+
 def table_by_visit(spark: SparkSession, folder: str) -> DataFrame:
     return tables.table_by_visit(reshape.measured_visits(_current(spark, folder)), read_table(spark, folder, "event_schedule"))
 

@@ -1,14 +1,13 @@
 """Schemas and readers.
 
 Exports are read with a declared schema, never inferred, so a new export with a
-missing or extra column cannot silently change types. Parquet and CSV landing
-folders are both supported; for CSV files the file name becomes ``source_file``.
+missing or extra column cannot silently change types. Raw CSV exports are
+imported by :mod:`cohortlab.sources.csv_exports`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The raw export layout: file, study and subject keys, then the visit fields in export order.
@@ -73,17 +72,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read raw export rows with the declared schema.
-
-    ``fmt="csv"`` reads a landing folder of header CSV files as exported, taking
-    ``source_file`` from each file's name; ``fmt="parquet"`` reads landed parquet
-    that already carries ``source_file``.
-    """
-    if fmt == "csv":
-        body = T.StructType([f for f in EXPORT_SCHEMA.fields if f.name != "source_file"])
-        df = spark.read.schema(body).option("header", True).option("enforceSchema", False).option("mode", "PERMISSIVE").csv(path)
-        df = df.withColumn("source_file", F.col("_metadata.file_name"))
-    else:
-        df = spark.read.schema(EXPORT_SCHEMA).parquet(path)
-    return df.select(*EXPORT_COLUMNS)
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read landed export rows with the declared schema."""
+    return spark.read.schema(EXPORT_SCHEMA).parquet(path).select(*EXPORT_COLUMNS)

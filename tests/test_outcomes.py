@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlab.operators import outcomes, release
+from cohortlab.operators import outcomes, release, tables
 from cohortlab.plans import jobs
 from cohortlab.session import scratch_folder
 from tests.test_operators import NEW, OLD, export, row
@@ -84,3 +84,20 @@ def test_a_study_that_became_clean_loses_its_old_discrepancies(spark, root):
     first = jobs.edit_checks(spark, f"{base}/a", f"{base}/out").collect()
     assert sorted(r.rule for r in first) == ["no_date", "unknown_code"]
     assert jobs.edit_checks(spark, f"{base}/b", f"{base}/out").collect() == []
+
+
+def test_ordered_groups_hide_the_second_arm_and_name_their_tests(spark):
+    schema = "study_id string, bmi_band string, age double, sbp double, dbp double, quest1 double, quest2 double, sex_label string, group int, htn int"
+    rows = [("S1", b, a, a, None, a, None, s, g, 0) for b, a, s, g in [
+        ("Normal", 30.0, "Male", 1), ("Normal", 31.0, "Female", 2), ("Obese", 40.0, "Male", 1), ("Obese", 42.0, "Male", 1), (None, 1.0, "Other", 2)]]
+    got = tables.table_ordered_groups(spark.createDataFrame(rows, schema)).collect()
+    cells = {(r.variable, r.level, r.band): r for r in got}
+    assert {k[1] for k in cells if k[0] == "group"} == {"1"}
+    assert (cells[("group", "1", "Normal")].pct, cells[("sex_label", "Female", "Obese")].n) == (50.0, 0)
+    assert cells[("dbp", None, "Obese")].n == 0 and cells[("dbp", None, "Obese")].test is None
+    assert cells[("htn", "0", "Obese")].test is None
+    assert {r.variable: r.test for r in got if r.test} == {
+        "age": "anova_trend", "sbp": "anova_trend", "quest1": "jonckheere_trend", "sex_label": "armitage_permutation", "group": "armitage_permutation"}
+    # Two bands: t = (41 - 30.5) / 2 over sqrt(MSE * (1/4 + 1/4) / 2), MSE = (0.5 + 2) / 2, on 2 df.
+    t = 5.25 / (1.25 * 0.25) ** 0.5
+    assert cells[("age", None, "Normal")].p_value == pytest.approx(1 - t / (2 + t * t) ** 0.5)
