@@ -134,28 +134,26 @@ def rank_sum_exact(
 ) -> DataFrame:
     """Exact conditional rank-sum test for strata where an arm has fewer than ``below`` values.
 
-    statistic is arm ``first``'s rank sum; p is exact given the ties, computed by a
-    kernel over the stratum's table of distinct values (null above its work limit).
+    statistic is arm ``first``'s rank sum; p is exact given the ties, computed by a kernel over the stratum's
+    table of distinct values. Where its work would pass a limit (an arm of 49 beside some 4,500 values or more,
+    far more for a smaller arm), p comes from the normal approximation; ``method`` says which.
     """
     rows = long.filter(F.col(group).isin(first, second))
     g = F.col(group)
+    keys = list(strata)
     per_value = rows.groupBy(*strata, "value").agg(F.count(F.lit(1)).alias("t"), F.count_if(g == first).alias("c1"))
     sizes = per_value.groupBy(*strata).agg(
         F.sum("c1").alias("n1"), F.sum(F.col("t") - F.col("c1")).alias("n2"), F.count(F.lit(1)).alias("d")
     )
     small = sizes.filter((F.col("n1") > 0) & (F.col("n2") > 0) & ((F.col("n1") < below) | (F.col("n2") < below)))
-    # The kernel's work is at least d * (m + 1) * (N + 2) for d distinct values, the
-    # smaller arm m and N values; strata above its limit by that bound get a null p
-    # here, so no group larger than about sqrt(limit) distinct values reaches Python.
-    n_all = F.col("n1") + F.col("n2")
-    floor_work = F.col("d").cast("double") * (F.least("n1", "n2") + 1) * (n_all + 2)
-    feasible = floor_work <= F.lit(float(K.RANK_SUM_WORK))
-    keys = list(strata)
-    too_big = per_value.join(small.filter(~feasible).select(*strata), keys, "left_semi")
-    mid = F.col("_le") - F.col("t") + (F.col("t") + 1) / 2.0
-    over = running_count(too_big, keys, "t", "_le").withColumn("mid", mid).groupBy(*keys).agg(
-        F.sum("t").cast("long").alias("n"), F.sum(F.col("c1") * F.col("mid")).cast("double").alias("statistic")
-    ).withColumn("p_value", F.lit(None).cast("double"))
+    # The kernel adds at most min(N, d * m) times an array of (m + 1) by 2 m N counts, for d distinct
+    # values, the smaller arm m and N values.
+    n_all = (F.col("n1") + F.col("n2")).cast("double")
+    m = F.least("n1", "n2").cast("double")
+    feasible = F.least(n_all, F.col("d") * m) * (m + 1) * (2 * m * n_all + 1) <= F.lit(float(K.RANK_SUM_WORK))
+    large = rank_sum(rows.join(small.filter(~feasible).select(*strata), keys, "left_semi"), strata, group, first, second)
+    first_ranks = F.col("statistic") + F.col("n1") * (F.col("n1") + 1) / 2.0
+    large = large.select(*keys, "n", first_ranks.cast("double").alias("statistic"), "p_value", F.lit("normal").alias("method"))
     table = per_value.join(small.filter(feasible).select(*strata), keys, "left_semi")
 
     def test(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -166,12 +164,12 @@ def rank_sum_exact(
         r1 = float((c1 * (before + (ties + 1) / 2.0)).sum())
         p = K.rank_sum_exact_p(ties, c1)
         row = {k: [pdf[k].iloc[0]] for k in keys}
-        row.update({"n": [int(ties.sum())], "statistic": [r1], "p_value": [p]})
+        row.update({"n": [int(ties.sum())], "statistic": [r1], "p_value": [p], "method": ["exact"]})
         return pd.DataFrame(row)
 
-    schema = ", ".join(f"{k} string" for k in keys) + ", n long, statistic double, p_value double"
+    schema = ", ".join(f"{k} string" for k in keys) + ", n long, statistic double, p_value double, method string"
     exact = spread_by(table.select(*keys, F.col("value").cast("double"), "t", "c1"), keys).groupBy(*keys).applyInPandas(test, schema)
-    return exact.unionByName(over.select(*exact.columns))
+    return exact.unionByName(large)
 
 
 # ---------------------------------------------------------------- k groups, numeric

@@ -308,7 +308,8 @@ def rank_sum(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_sum_exact(spark: SparkSession, folder: str) -> DataFrame:
-    return inference.rank_sum_exact(_scores(spark, folder))
+    out = inference.rank_sum_exact(_scores(spark, folder))
+    return out.select("study_id", "event", "variable", "n", "statistic", "p_value")
 
 
 def _baseline_by_site(spark: SparkSession, folder: str) -> DataFrame:

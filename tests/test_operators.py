@@ -2,6 +2,7 @@
 
 import bisect
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -218,15 +219,18 @@ def test_running_count_matches_brute_force_with_ties_and_a_hot_stratum(spark):
     assert all(r.le == want[(r.s, r.value)] for r in got)
 
 
-def test_rank_sum_exact_leaves_p_null_beyond_its_work_limit(spark):
+def test_rank_sum_exact_uses_the_normal_law_beyond_its_work_limit(spark):
     small_arm = [0.5, 1.5, 1.5, 2.5, 3.5]
     rows = [("S1", "v", 1, v) for v in small_arm] + [("S1", "v", 2, float(i)) for i in range(60_000)]
     df = spark.createDataFrame(rows, "study_id string, variable string, g int, value double")
     got = inference.rank_sum_exact(df, ["study_id", "variable"], "g").collect()[0]
     pooled = sorted(v for *_, v in rows)
     mid = {v: (bisect.bisect_left(pooled, v) + 1 + bisect.bisect_right(pooled, v)) / 2 for v in small_arm}
-    assert got.n == 60_005 and got.p_value is None
+    assert got.n == 60_005 and got.method == "normal"
     assert got.statistic == pytest.approx(sum(mid[v] for v in small_arm))
+    # 5 of 60,005 ranks: mean 5 * 60,006 / 2, variance 5 * 60,000 * 60,006 / 12, the single tie being negligible.
+    z = (5 * 60_006 / 2 - got.statistic - 0.5) / (5 * 60_000 * 60_006 / 12) ** 0.5
+    assert got.p_value == pytest.approx(math.erfc(z / 2**0.5), rel=1e-6)
 
 
 def test_jonckheere_large_strata_use_spark_normal_path(spark):
