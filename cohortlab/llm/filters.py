@@ -1,4 +1,4 @@
-"""Drops documents by key."""
+"""Drops documents by key, and keeps their other columns out of the way of an operator."""
 
 from __future__ import annotations
 
@@ -20,4 +20,16 @@ def drop_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     keys = materialize(keys.toDF("_dropped").distinct())
     if keys.count() <= BROADCAST_ROWS:
         keys = F.broadcast(keys)
-    return docs.join(keys, document_key() == F.col("_dropped"), "left_anti")
+    return docs.join(keys, document_key() == keys["_dropped"], "left_anti")
+
+
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns ``used``, and all others in one column ``others``, where no name can clash with an operator's results."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used] or [F.lit(None).cast("int").alias("none")]
+    return docs.select(*used, F.struct(*others).alias("others"))
+
+
+def bring_back(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` in their order, those that :func:`set_aside` put away among them."""
+    held = docs.schema["others"].dataType.names
+    return docs.select(*[F.col("others").getField(c).alias(c) if c in held else F.col(c) for c in columns])

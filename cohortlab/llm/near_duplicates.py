@@ -243,6 +243,7 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90, group_size
 
     Returns ``key`` (``doc_id``, or a hash of the text where that is null), ``n_shingles`` (size
     of the set) and ``component_id`` (smallest key reachable over links, the own included) for each row.
+    Rows that share an id are separate documents.
     Null, empty and blank texts have no n-grams and are linked with nothing. An empty table gives an
     empty result. Sets are compared through 64-bit hashes of their n-grams.
 
@@ -253,18 +254,24 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90, group_size
     """
     ship_kernels()
     spark = docs.sparkSession
-    texts = docs.select(document_key().alias("key"), F.col("text"))
+    # A row is known by its key and a hash of its text, as ids can repeat with different texts.
+    texts = docs.select(document_key().alias("key"), F.xxhash64("text").alias("text_hash"), F.col("text"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = shingle_sets(batch.column("text"), n)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.array(map(len, sets), pa.int64()), pa.array([set_name(s) if len(s) else None for s in sets], pa.int64())],
-                ["key", "n_shingles", "node"],
+                [
+                    batch.column("key"),
+                    batch.column("text_hash"),
+                    pa.array(map(len, sets), pa.int64()),
+                    pa.array([set_name(s) if len(s) else None for s in sets], pa.int64()),
+                ],
+                ["key", "text_hash", "n_shingles", "node"],
             )
 
-    documents = materialize(texts.mapInArrow(measure, "key long, n_shingles long, node long"))
-    firsts = documents.where("node is not null").groupBy("node").agg(F.min("key").alias("key"))
+    documents = materialize(texts.mapInArrow(measure, "key long, text_hash long, n_shingles long, node long"))
+    firsts = documents.where("node is not null").groupBy("node").agg(F.min(F.struct("key", "text_hash")).alias("first")).select("node", "first.*")
 
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bits = max(1, (partitions * BUCKETS_PER_PARTITION - 1).bit_length())
@@ -321,8 +328,9 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90, group_size
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / group_size).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    members = groups.join(sizes, "component").join(firsts, "node").select("component", "node", "key", "parts", part.alias("part"))
-    wanted = members.join(texts.groupBy("key").agg(F.min("text").alias("text")) if _repeats(documents) else texts, "key")
+    members = groups.join(sizes, "component").join(firsts, "node").select("component", "node", "key", "text_hash", "parts", part.alias("part"))
+    row = ["key", "text_hash"]
+    wanted = members.join(texts.dropDuplicates(row) if _repeats(documents) else texts, row)
     tasks = wanted.select(
         "component", "node", "text", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
     ).select("component", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "node", "text")
@@ -368,5 +376,5 @@ def _merged(groups: DataFrame) -> DataFrame:
 
 
 def _repeats(documents: DataFrame) -> bool:
-    """Whether some key stands in more than one row."""
-    return bool(documents.groupBy("key").count().where("count > 1").limit(1).count())
+    """Whether some key stands in more than one row of the same text."""
+    return bool(documents.groupBy("key", "text_hash").count().where("count > 1").limit(1).count())

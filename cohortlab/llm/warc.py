@@ -24,14 +24,15 @@ SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest
 BROADCAST_ROWS = 200_000
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record: a response with its payload, or a revisit with its headers only."""
+    name = f"urn:x-page:{page_id}" if page_id is not None else f"urn:uuid:{uuid.uuid4()}"
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    target = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or f"urn:x-page:{page_id}")
+    target = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or name)
     fields = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:x-page:{page_id}>",
+        f"WARC-Record-ID: <{name}>",
         f"WARC-Date: {date}",
         f"WARC-Target-URI: {target}",
         f"WARC-Payload-Digest: sha256:{hashlib.sha256(payload).hexdigest()}",
@@ -123,11 +124,15 @@ def read_records(archive: str) -> Iterator[tuple[dict[str, str], bytes, bytes]]:
 
 
 def revisits(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
-    """``(page_id, refers_to)`` of pages whose payload of ``least_bytes`` or more a page of smaller id has too."""
+    """``(page_id, html_hash, refers_to)`` of pages whose payload of ``least_bytes`` or more a page of smaller id has too.
+
+    The hash tells pages that share an id apart.
+    """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    known = pages.where(F.octet_length("html") >= least_bytes).select("page_id", F.sha2(payload, 256).alias("digest"))
+    known = pages.where((F.octet_length("html") >= least_bytes) & F.col("page_id").isNotNull())
+    known = known.select("page_id", F.xxhash64("html").alias("html_hash"), F.sha2(payload, 256).alias("digest"))
     firsts = known.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return known.join(firsts, "digest").where("page_id > refers_to").select("page_id", "refers_to")
+    return known.join(firsts, "digest").where("page_id > refers_to").select("page_id", "html_hash", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, archive_bytes: int = 256 << 20) -> DataFrame:
@@ -135,23 +140,21 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = 256 << 20
 
     ``folder`` is a path or URI that all executors can write to. Each task writes archives of its own, of about
     ``archive_bytes`` before compression. The returned list is checkpointed and names only the archives of
-    tasks that ended well; a task that is run again writes new files. A null ``html`` is an empty payload. Rows
-    without a ``page_id`` can't be referred to and are refused.
+    tasks that ended well; a task that is run again writes new files. A null ``html`` is an empty payload. A row
+    without a ``page_id`` is a response of its own and reads back without one.
     """
     ship_kernels()
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     again = materialize(revisits(pages))
     if again.count() <= BROADCAST_ROWS:
         again = F.broadcast(again)
-    rows = pages.select("page_id", "url", "html").join(again, "page_id", "left")
+    rows = pages.select("page_id", F.xxhash64("html").alias("html_hash"), "url", "html").join(again, ["page_id", "html_hash"], "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer, done = None, []
         for batch in slices(batches, column="html"):
             columns = (batch.column(c).to_pylist() for c in ("page_id", "url", "html", "refers_to"))
             for page_id, url, page, refers_to in zip(*columns, strict=True):
-                if page_id is None:
-                    raise ValueError("a page has no page_id")
                 writer = writer or ArchiveWriter(folder)
                 writer.add(record(page_id, url, (page or "").encode(), refers_to, date))
                 if writer.size >= archive_bytes:
@@ -188,9 +191,10 @@ def read_archives(archives: DataFrame) -> DataFrame:
                         raise ValueError(f"{fields['WARC-Record-ID']} in {archive} is damaged")
                     length = int(re.search(rb"\r\nContent-Length: (\d+)", head)[1])
                     refers_to = fields.get("WARC-Refers-To")
+                    own = number.fullmatch(fields["WARC-Record-ID"])
                     rows.append(
                         {
-                            "page_id": int(number.fullmatch(fields["WARC-Record-ID"])[1]),
+                            "page_id": int(own[1]) if own else None,
                             "url": fields["WARC-Target-URI"],
                             "payload_bytes": length,
                             "payload_digest": digest,
