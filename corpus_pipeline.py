@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.contamination import benchmark_overlap
-from cohortlab.llm.filters import drop_documents
+from cohortlab.llm.filters import bring_back, drop_documents, set_aside
 from cohortlab.llm.near_duplicates import similar_documents
 from cohortlab.llm.packing import pack_documents
 from cohortlab.llm.passages import remove_repeated_passages
@@ -25,7 +25,8 @@ from cohortlab.sources.tables import read_table
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects; null and empty texts are among them."""
     model = train_quality(docs, read_table(spark, folder, "labels"), accept=QUALITY_ACCEPTED)
-    return score_quality(docs, model).where(F.col("quality_score") >= QUALITY_ACCEPTED).select(*docs.columns)
+    scored = score_quality(set_aside(docs, "text"), model)
+    return bring_back(scored.where(F.col("quality_score") >= QUALITY_ACCEPTED), docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,10 +42,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 20 words or more that appeared before; documents left without a word go."""
-    cut = remove_repeated_passages(docs, width=20).where("n_removed < n_words or n_words = 0")
+    cut = remove_repeated_passages(set_aside(docs, "doc_id", "text"), width=20).where("n_removed < n_words or n_words = 0")
+    cut = bring_back(cut, docs.columns)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(*docs.columns)
+    return cut
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
