@@ -31,6 +31,11 @@ def normal_upper(z: F.Column) -> F.Column:
     return _call(_ERF, "erfc", z / F.lit(math.sqrt(2.0))) / 2.0
 
 
+def normal_quantile(p: F.Column) -> F.Column:
+    """The value that a standard normal Z stays below with probability ``p``."""
+    return F.lit(math.sqrt(2.0)) * _call(_ERF, "erfInv", 2.0 * p - 1.0)
+
+
 def chi2_upper(x: F.Column, df: F.Column) -> F.Column:
     """Upper tail of the chi-square distribution; 0 for an infinite statistic."""
     p = _call(_GAMMA, "regularizedGammaQ", df / 2.0, x / 2.0)

@@ -18,11 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.functions.exact import shapiro_wilk
+from cohortlab.operators.normality import shapiro_wilk
 from cohortlab.operators.snapshot import CURRENT_COLUMNS
-from cohortlab.session import materialize, ship_kernels, spread_by
-
-ship_kernels()
+from cohortlab.session import materialize
 
 CONTINUOUS = ["age", "bmi", "sbp", "dbp"]
 CATEGORICAL = ["sex_label", "race_eth", "bmi_band"]
@@ -276,8 +274,7 @@ def normality_screen(frame: DataFrame, variables: Sequence[str] = CONTINUOUS, sa
 
     Larger groups keep the ``sample`` values with the smallest seeded hash of
     (study, subject, variable): a hash threshold first cuts each group to a little
-    over ``sample`` rows, then an exact ranking over that bounded remainder picks
-    the sample, and only then do values go to Python (one bounded group per task).
+    over ``sample`` rows, then an exact ranking over that bounded remainder picks the sample.
     """
     long = frame.select("study_id", "record_id", *variables).unpivot(["study_id", "record_id"], list(variables), "variable", "value")
     long = long.filter(F.col("value").isNotNull() & ~F.isnan("value"))
@@ -289,24 +286,9 @@ def normality_screen(frame: DataFrame, variables: Sequence[str] = CONTINUOUS, sa
     w = Window.partitionBy("study_id", "variable").orderBy("_h", "record_id")
     picked = long.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= sample)
 
-    def test(pdf):
-        import pandas as pd
-
-        res = shapiro_wilk(pdf["value"].to_numpy())
-        return pd.DataFrame(
-            {
-                "study_id": [pdf["study_id"].iloc[0]],
-                "variable": [pdf["variable"].iloc[0]],
-                "n": [int(pdf["n"].iloc[0])],
-                "n_used": [len(pdf)],
-                "statistic": [None if res is None else res[0]],
-                "p_value": [None if res is None else res[1]],
-            }
-        )
-
-    schema = "study_id string, variable string, n long, n_used long, statistic double, p_value double"
-    picked = spread_by(picked.select("study_id", "variable", "value", "n"), ["study_id", "variable"])
-    return picked.groupBy("study_id", "variable").applyInPandas(test, schema)
+    keys = ["study_id", "variable"]
+    out = shapiro_wilk(picked, keys).join(sizes, keys)
+    return out.select(*keys, F.col("n").cast("long"), "n_used", "statistic", "p_value")
 
 
 def distribution_table(frame: DataFrame, variables: Sequence[str] = CONTINUOUS) -> DataFrame:

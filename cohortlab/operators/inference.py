@@ -31,6 +31,8 @@ RANK_SUM_EXACT_BELOW = 50
 # Routing rule of the automatic association test.
 MIN_EXPECTED = 5.0
 MIN_TOTAL = 30
+# Tasks that share the replicates of one stratum's Monte Carlo test.
+REPLICATE_BLOCKS = 10
 
 
 def _cols(strata: Sequence[str]) -> list[str]:
@@ -402,15 +404,29 @@ def fisher_exact(cells: DataFrame, strata: Sequence[str] = ("study_id", "variabl
     return _run_tables(cells, strata, row, col, kernel, "p_value double, method string")
 
 
+def _pooled_hits(hits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Monte Carlo p, (1 + hits) / (B + 1), from the hits of each block of replicates."""
+    p = (1 + F.sum("hits")) / F.lit(REPLICATE_BLOCKS * (K.REPLICATES // REPLICATE_BLOCKS) + 1.0)
+    return hits.groupBy(*keys).agg(F.first("n").alias("n"), F.first("statistic").alias("statistic"), p.alias("p_value"))
+
+
+def _in_blocks(table: DataFrame) -> DataFrame:
+    """A copy of each stratum's small table for every block of replicates."""
+    return table.withColumn("block", F.explode(F.array(*[F.lit(str(b)) for b in range(REPLICATE_BLOCKS)])))
+
+
 def chi_square_permutation(cells: DataFrame, strata: Sequence[str] = ("study_id", "variable"), row: str = "level", col: str = "group") -> DataFrame:
-    """Chi-square statistic with a Monte Carlo p from 50,000 tables with the observed margins."""
+    """Chi-square statistic with a Monte Carlo p from 50,000 tables with the observed margins.
+
+    Each stratum's replicates are drawn in blocks that run as tasks of their own.
+    """
 
     def kernel(mat, key):
-        rows, cols = mat.sum(axis=1), mat.sum(axis=0)
-        stat = float(K.chi_square_stat(mat, rows, cols))
-        return {"statistic": stat, "p_value": K.chi_square_mc_p(mat, K.seeded_rng("chi_square", *key))}
+        stat = float(K.chi_square_stat(mat, mat.sum(axis=1), mat.sum(axis=0)))
+        return {"statistic": stat, "hits": K.chi_square_hits(mat, K.seeded_rng("chi_square", *key), K.REPLICATES // REPLICATE_BLOCKS)}
 
-    return _run_tables(cells, strata, row, col, kernel, "statistic double, p_value double")
+    hits = _run_tables(_in_blocks(cells), [*strata, "block"], row, col, kernel, "statistic double, hits long")
+    return _pooled_hits(hits, strata)
 
 
 def association_auto(cells: DataFrame, strata: Sequence[str] = ("study_id", "variable"), row: str = "level", col: str = "group") -> DataFrame:
@@ -475,11 +491,12 @@ def armitage_permutation(rows: DataFrame, band_ord: str = "trend_ord", outcome:
         pdf = pdf.sort_values("score")
         nb = pdf["nb"].to_numpy()
         hb = pdf["hb"].to_numpy()
-        key = {c: pdf[c].iloc[0] for c in strata}
+        key = {c: pdf[c].iloc[0] for c in keys}
         stat = float(K.armitage_stat(nb, hb))
-        p = K.armitage_mc_p(nb, hb, K.seeded_rng("armitage", *key.values()))
-        return pd.DataFrame({**{c: [v] for c, v in key.items()}, "n": [int(nb.sum())], "statistic": [stat], "p_value": [p]})
+        hits = K.armitage_hits(nb, hb, K.seeded_rng("armitage", *key.values()), K.REPLICATES // REPLICATE_BLOCKS)
+        return pd.DataFrame({**{c: [v] for c, v in key.items()}, "n": [int(nb.sum())], "statistic": [stat], "hits": [hits]})
 
-    t = spread_by(t.select(*strata, "score", F.col("nb").cast("long"), F.col("hb").cast("long")), list(strata))
-    schema = ", ".join(f"{c} string" for c in strata) + ", n long, statistic double, p_value double"
-    return t.groupBy(*strata).applyInPandas(run, schema)
+    keys = [*strata, "block"]
+    t = spread_by(_in_blocks(t.select(*strata, "score", F.col("nb").cast("long"), F.col("hb").cast("long"))), keys)
+    schema = ", ".join(f"{c} string" for c in keys) + ", n long, statistic double, hits long"
+    return _pooled_hits(t.groupBy(*keys).applyInPandas(run, schema), strata)

@@ -85,7 +85,7 @@ def _criteria_table(rows: DataFrame, items: list[tuple[str, F.Column]], dictiona
         F.inline(F.array(*[F.struct(F.lit(i).alias("row_ord"), F.lit(n).alias("criterion"), F.col(f"c{i}").alias("n")) for i, (n, _) in enumerate(items, 1)])),
     )
     labels = dictionary.filter(F.col("variable").isin(list(labelled))).select(F.col("variable").alias("criterion"), F.col("field_label").alias("label"))
-    out = long.join(F.broadcast(labels), "criterion", "left")
+    out = long.join(labels, "criterion", "left")
     return out.select("study_id", F.col("row_ord").cast("int"), "criterion", "label", F.col("n").cast("long"))
 
 
@@ -147,12 +147,12 @@ def visit_completion(rollup: DataFrame, schedule: DataFrame, events: Sequence[st
     per_study = studies(rollup).select("study_id").join(reached, "study_id", "left").fillna(0, list(events))
     long = per_study.unpivot("study_id", list(events), "event", "n")
     sched = schedule.select(F.col("event_name").alias("event"), F.col("event_ord").cast("int"), F.col("nominal_day").cast("double"))
-    out = long.join(F.broadcast(sched), "event", "left")
+    out = long.join(sched, "event", "left")
     return out.select("study_id", "event", "event_ord", "nominal_day", F.col("n").cast("long"))
 
 
 def _params(params: DataFrame) -> DataFrame:
-    return F.broadcast(params.select("study_id", "start_date", "deadline", "goal", "completion_goal", "monthly_target"))
+    return params.select("study_id", "start_date", "deadline", "goal", "completion_goal", "monthly_target")
 
 
 def _roster_counts(roster: DataFrame) -> DataFrame:

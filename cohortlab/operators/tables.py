@@ -305,7 +305,7 @@ def table_by_visit(measured: DataFrame, schedule: DataFrame, measures: Sequence[
     long = measured.select("study_id", "event", *measures).unpivot(["study_id", "event"], list(measures), "variable", "value")
     agg = long.groupBy("study_id", "variable", "event").agg(*describe._stats(F.col("value")), F.count_if(F.col("value").isNull()).alias("n_missing"))
     names = schedule.select(F.col("event_name").alias("event"), "display_name")
-    out = agg.join(F.broadcast(names), "event", "left")
+    out = agg.join(names, "event", "left")
     visit = F.when(F.col("event") == "screening", F.lit("Baseline")).otherwise(F.col("display_name"))
     return out.select(
         "study_id", "variable", "event", visit.alias("visit"), F.col("n").cast("long"), F.col("n_missing").cast("long"), "mean", "sd", "median", "q1", "q3"
