@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,8 +25,9 @@ AROUND_WORDS = set(
     " login menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted recommended related replies reply"
     " respond search share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget".split()
 )
-# Elements that mark an article as such.
+# Elements that mark an article as such, and names of those that hold a reader's comment instead.
 ARTICLE = {"article", "main"}
+COMMENT_NAMES = {"comment", "comment-body"}
 # Elements that stand inside a line of text; all others end it.
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
@@ -39,8 +41,8 @@ _TOKEN = re.compile(
     r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)",
     re.I | re.S,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_HIDDEN = re.compile(r"""\bhidden\b(?!\s*-)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.I)
 
 TAG_COST = 40.0
 
@@ -53,10 +55,25 @@ class Part:
     name: str = ""
     close: bool = False
     around: bool = False
+    comment: bool = False
     match: int = -1
     skipped: bool = False
 
 
+def _describe(part: Part, attributes: str) -> None:
+    """Note what an opening tag says of its element: hidden, around an article, a reader's comment."""
+    found = {}
+    for key, *values in _ATTRIBUTE.findall(attributes):
+        found.setdefault(key.lower(), "".join(values).lower())
+    names = {n for key in ("class", "id", "role") for n in found.get(key, "").split()}
+    if part.name in ARTICLE:
+        part.comment = bool(names & COMMENT_NAMES)
+    elif "hidden" in found or found.get("aria-hidden") == "true" or _NOT_DISPLAYED.search(found.get("style", "")):
+        part.around = True
+    else:
+        part.around = part.name in AROUND or any(w in AROUND_WORDS for n in names for w in re.split(r"[^a-z]+", n))
+
+
 def parts_of(page: str) -> list[Part]:
     """Tags and texts in page order. What belongs to closed elements around an article is marked as skipped."""
     parts, at, opened = [], 0, {}
@@ -74,23 +91,48 @@ def parts_of(page: str) -> list[Part]:
                 parts[part.match].match = len(parts)
         elif name not in VOID:
             opened.setdefault(name, []).append(len(parts))
-            attributes = token["attributes"]
-            if name not in ("html", "body", *ARTICLE):
-                words = {w for found in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower())} if "=" in attributes else set()
-                part.around = name in AROUND or bool(words & AROUND_WORDS) or bool(attributes and _HIDDEN.search(attributes))
+            if name not in ("html", "body") and (token["attributes"] or name in AROUND):
+                _describe(part, token["attributes"])
         parts.append(part)
     if at < len(page):
         parts.append(Part(page[at:]))
-    # A header inside an article carries its title; elsewhere it belongs to the site.
-    article_ends, until = -1, -1
+    _skip_around(parts)
+    return parts
+
+
+def _own_articles(parts: list[Part]) -> list[int]:
+    """Where the page's own articles start: ``main`` elements, and articles inside the fewest elements that stand around one.
+
+    Articles further inside such elements are teasers or comments.
+    """
+    depth, articles, mains = 0, {}, {}
+    for i, part in enumerate(parts):
+        if part.close:
+            depth -= part.match >= 0 and parts[part.match].around
+        elif part.match > i:
+            if part.name in ARTICLE and not part.comment:
+                (mains if part.name == "main" else articles)[i] = depth
+            depth += part.around
+    starts = list(articles)
+    alone = [d for i, d in mains.items() if bisect(starts, i) == bisect(starts, parts[i].match)]
+    least = min([*articles.values(), *alone], default=0)
+    return sorted([*mains, *(i for i, d in articles.items() if d == least)])
+
+
+def _skip_around(parts: list[Part]) -> None:
+    """Mark closed elements around an article as skipped.
+
+    An element that holds an article of the page stays, whatever its attributes say.
+    """
+    own, article_ends, until = _own_articles(parts), -1, -1
     for i, part in enumerate(parts):
         if part.name in ARTICLE and part.match > i:
             article_ends = max(article_ends, part.match)
+        # A header inside an article carries its title; elsewhere it belongs to the site.
         around = part.around or (part.name == "header" and i > article_ends)
-        if i > until and around and not part.close and part.match > i:
+        if i > until and around and not part.close and part.match > i and bisect(own, i) == bisect(own, part.match):
             until = part.match
         part.skipped = i <= until
-    return parts
 
 
 def _kind(part: Part) -> str:

@@ -11,7 +11,7 @@ from cohortlab.llm.contamination import benchmark_overlap
 from cohortlab.llm.filters import drop_documents
 from cohortlab.llm.fingerprints import as_text, compare_with_edits, fingerprints, likeness
 from cohortlab.llm.language import predict_language, train_languages
-from cohortlab.llm.main_text import best_stretch, extract_main_text, learn_tag_costs
+from cohortlab.llm.main_text import best_stretch, extract_main_text, learn_tag_costs, main_text
 from cohortlab.llm.near_duplicates import similar_documents
 from cohortlab.llm.packing import pack_documents
 from cohortlab.llm.passages import remove_repeated_passages
@@ -159,6 +159,17 @@ def test_main_text(spark):
     assert (got[2].text, got[3].text, got[5].text) == ("", "", "cut")
 
 
+@pytest.mark.parametrize("attributes", ['style="overflow:hidden"', 'class="overflow-hidden"', 'aria-hidden="false"', "data-hidden=1", 'title="display:none"'])
+def test_main_text_reads_what_only_mentions_hidden(attributes):
+    assert main_text(f"<div {attributes}><p>The text itself</p></div>", {}) == "The text itself"
+
+
+@pytest.mark.parametrize("attributes", ["hidden", 'hidden=""', "aria-hidden=true", 'style="color:red; display : none"'])
+def test_main_text_leaves_out_hidden_elements_without_an_article(attributes):
+    assert main_text(f"<p>Seen</p><div {attributes}>Not seen by anyone at all</div>", {}) == "Seen"
+    assert main_text(f"<div {attributes}><article>Shown by a script</article></div>", {}) == "Shown by a script"
+
+
 def test_archives_round_trip(spark):
     long = "<p>" + "ü text " * 40
     rows = [(5, "http://a/", long), (2, None, long), (9, "http://b/\r\nX: y", long), (3, "u", "short"), (4, "u", "short"), (7, "u", None), (8, "u", "a\r\n\r\nWARC/1.1\r\n" * 20)]
