@@ -8,6 +8,7 @@ from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +26,8 @@ AROUND_WORDS = set(
     " login menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted recommended related replies reply"
     " respond search share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+# How surely an element stands around an article. A word within a longer name may also describe a wrapper ("has-sidebar").
+PERHAPS, PLAINLY = 1, 2
 # Elements that mark an article as such, and names of those that hold a reader's comment instead.
 ARTICLE = {"article", "main"}
 COMMENT_NAMES = {"comment", "comment-body"}
@@ -54,14 +57,15 @@ class Part:
     text: str
     name: str = ""
     close: bool = False
-    around: bool = False
+    around: int = 0
+    header: bool = False
     comment: bool = False
     match: int = -1
     skipped: bool = False
 
 
 def _describe(part: Part, attributes: str) -> None:
-    """Note what an opening tag says of its element: hidden, around an article, a reader's comment."""
+    """Note what an opening tag says of its element: hidden, around an article, a header, a reader's comment."""
     found = {}
     for key, *values in _ATTRIBUTE.findall(attributes):
         found.setdefault(key.lower(), "".join(values).lower())
@@ -69,9 +73,13 @@ def _describe(part: Part, attributes: str) -> None:
     if part.name in ARTICLE:
         part.comment = bool(names & COMMENT_NAMES)
     elif "hidden" in found or found.get("aria-hidden") == "true" or _NOT_DISPLAYED.search(found.get("style", "")):
-        part.around = True
+        part.around = PLAINLY
     else:
-        part.around = part.name in AROUND or any(w in AROUND_WORDS for n in names for w in re.split(r"[^a-z]+", n))
+        words = {w for n in names for w in re.split(r"[^a-z]+", n)} & AROUND_WORDS
+        part.header = part.name == "header" or (words == {"header"} and part.name not in AROUND)
+        # Some sites put the whole page into one form.
+        plain = part.name == "header" or (part.name in AROUND and part.name != "form") or names & AROUND_WORDS
+        part.around = PLAINLY if plain else PERHAPS if words or part.name == "form" else 0
 
 
 def parts_of(page: str) -> list[Part]:
@@ -91,7 +99,7 @@ def parts_of(page: str) -> list[Part]:
                 parts[part.match].match = len(parts)
         elif name not in VOID:
             opened.setdefault(name, []).append(len(parts))
-            if name not in ("html", "body") and (token["attributes"] or name in AROUND):
+            if name not in ("html", "body") and (token["attributes"] or name in AROUND or name == "header"):
                 _describe(part, token["attributes"])
         parts.append(part)
     if at < len(page):
@@ -108,11 +116,11 @@ def _own_articles(parts: list[Part]) -> list[int]:
     depth, articles, mains = 0, {}, {}
     for i, part in enumerate(parts):
         if part.close:
-            depth -= part.match >= 0 and parts[part.match].around
+            depth -= part.match >= 0 and parts[part.match].around > 0
         elif part.match > i:
             if part.name in ARTICLE and not part.comment:
                 (mains if part.name == "main" else articles)[i] = depth
-            depth += part.around
+            depth += part.around > 0
     starts = list(articles)
     alone = [d for i, d in mains.items() if bisect(starts, i) == bisect(starts, parts[i].match)]
     least = min([*articles.values(), *alone], default=0)
@@ -122,19 +130,36 @@ def _own_articles(parts: list[Part]) -> list[int]:
 def _skip_around(parts: list[Part]) -> None:
     """Mark closed elements around an article as skipped.
 
-    An element that holds an article of the page stays, whatever its attributes say.
+    An element that holds an article of the page stays, whatever its names say. So does one that only perhaps stands
+    around an article and holds most words of the article it is in, or of the page.
     """
-    own, article_ends, until = _own_articles(parts), -1, -1
+    own, words, until, scopes = _own_articles(parts), None, -1, [(0, len(parts))]
     for i, part in enumerate(parts):
-        if part.name in ARTICLE and part.match > i:
-            article_ends = max(article_ends, part.match)
-        # A header inside an article carries its title; elsewhere it belongs to the site.
-        around = part.around or (part.name == "header" and i > article_ends)
-        if i > until and around and not part.close and part.match > i and bisect(own, i) == bisect(own, part.match):
-            until = part.match
+        while len(scopes) > 1 and scopes[-1][1] < i:
+            scopes.pop()
+        if i > until and not part.close and part.match > i:
+            if part.name in ARTICLE:
+                scopes.append((i, part.match))
+            # A header inside an article carries its title; elsewhere it belongs to the site.
+            elif part.around and not (part.header and len(scopes) > 1) and bisect(own, i) == bisect(own, part.match):
+                most = False
+                if part.around == PERHAPS:
+                    words, (start, end) = words or _words_before(parts, own), scopes[-1]
+                    most = 2 * (words[part.match] - words[i]) > words[end] - words[start]
+                until = until if most else part.match
         part.skipped = i <= until
 
 
+def _words_before(parts: list[Part], own: list[int]) -> list[int]:
+    """Number of words before each part, without those in links and in elements that plainly stand around an article."""
+    counts, until = [0], -1
+    for i, part in enumerate(parts):
+        if not part.close and (part.name == "a" or (part.around == PLAINLY and bisect(own, i) == bisect(own, part.match))):
+            until = max(until, part.match)
+        counts.append(0 if part.name or i < until else len(part.text.split()))
+    return list(accumulate(counts))
+
+
 def _kind(part: Part) -> str:
     return ("/" if part.close else "") + (part.name if part.name in KNOWN else "other")
 

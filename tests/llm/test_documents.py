@@ -170,6 +170,20 @@ def test_main_text_leaves_out_hidden_elements_without_an_article(attributes):
     assert main_text(f"<div {attributes}><article>Shown by a script</article></div>", {}) == "Shown by a script"
 
 
+@pytest.mark.parametrize("name", ["content-sidebar-wrap", "has-sidebar", "comments-open", "sidebar"])
+def test_main_text_keeps_wrappers_of_the_article(name):
+    inner = """<article><header class="entry-header"><h1>Title of the text</h1></header><div class="share-text">Some words of text</div><div class="share-links">Tell all</div></article>
+      <aside><article>A teaser</article></aside><div id="comments"><article class="comment-body">A reader says far more than the text did</article></div>"""
+    assert main_text(f'<body><header>Site</header><div class="{name}">{inner}</div></body>', {}) == "Title of the text\nSome words of text"
+
+
+def test_main_text_keeps_most_words_of_a_page_without_an_article():
+    page = """<form id="page"><div class="main-menu"><a href=1>One of many links</a> <a href=2>and one more of them</a></div>
+      <div class="has-sidebar"><p>Some words of text</p><div class="sidebar">Far more words than in the text</div></div></form>"""
+    assert main_text(page, {}) == "Some words of text"
+    assert main_text(page.replace("Far more words than in the text", "Few"), {}) == "Some words of text"
+
+
 def test_archives_round_trip(spark):
     long = "<p>" + "ü text " * 40
     rows = [(5, "http://a/", long), (2, None, long), (9, "http://b/\r\nX: y", long), (3, "u", "short"), (4, "u", "short"), (7, "u", None), (8, "u", "a\r\n\r\nWARC/1.1\r\n" * 20)]
