@@ -37,11 +37,12 @@ def winnow(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray
     return at, document, window_hashes(words, width)[at] ^ salt, mix(least[at] ^ salt)
 
 
-def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
+def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, width: int = 10, shortest: int = 1) -> DataFrame:
     """Mark the words of each document that lie in a passage of a benchmark item.
 
     Words are runs of digits, letters and non-ASCII characters after lower-casing A to Z. A passage
-    is ``width`` consecutive words of an item; an item of fewer words is one passage as a whole.
+    is ``width`` consecutive words of an item; an item of fewer words is one passage as a whole, if it has
+    ``shortest`` words or more.
     Returns per document ``key`` (``doc_id``, or a hash of the text where that is null), ``n_words``,
     ``n_hit`` (words inside any occurrence of a passage), ``items`` (sorted ids, as text, of items with
     occurring passages) and ``spans`` (merged ranges of hit words, end exclusive). Null and empty texts have no
@@ -59,7 +60,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, width: int = 10) ->
             words, first = hashed_words(batch.column("text"), ALNUM, lower=True)
             count = np.diff(first)
             found = []
-            for size in range(1, width + 1):
+            for size in range(shortest, width + 1):
                 chosen = count >= width if size == width else count == size
                 if chosen.any():
                     at, document, window, fingerprint = winnow(words, first, size)

@@ -50,8 +50,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item."""
-    found = benchmark_overlap(docs, read_table(spark, folder, "benchmark"), width=10)
+    """Drop documents that hold ten consecutive words of a benchmark item; shorter items are too common to tell."""
+    found = benchmark_overlap(docs, read_table(spark, folder, "benchmark"), width=10, shortest=10)
     return drop_documents(docs, found.where("n_hit > 0").select("key"))
 
 

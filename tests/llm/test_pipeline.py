@@ -71,6 +71,14 @@ def test_stages_take_effect_and_keep_columns(spark, folder):
     assert {p.doc_id for p in pieces if p.doc_id in texts} == {i for i in texts if i is not None}
 
 
+def test_short_benchmark_items_leave_clean_documents(spark, tmp_path):
+    item, path = prose(60, 12), str(tmp_path)
+    rows = [(1, " ".join(prose(61, 30) + ["the"])), (2, "the " * 12), (3, " ".join(prose(62, 30) + item[1:11])), (4, " ".join(item[:9]))]
+    spark.createDataFrame([(1, "the"), (2, " ".join(item)), (3, " ".join(item[:9]))], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
+    kept = corpus_pipeline.drop_contaminated(spark, table(spark, rows), path)
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 4]
+
+
 def test_stages_accept_an_empty_table(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     assert all(stage(spark, docs, folder).count() == 0 for _, stage in corpus_pipeline.STAGES)
