@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.words import document_key
@@ -11,16 +11,20 @@ from cohortlab.session import materialize
 BROADCAST_ROWS = 500_000
 
 
-def drop_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose document key is in the only column of ``keys``.
+def drop_documents(docs: DataFrame, keys: DataFrame, *by: Column) -> DataFrame:
+    """``docs`` without the rows for which the values of ``by`` are a row of ``keys``.
+
+    ``by`` is the document key if not given. Where ids repeat with different texts, a hash of the text tells them apart.
 
     The keys are counted first. Up to ``BROADCAST_ROWS`` of them go to every task, so that texts stay where they
     are; more are joined by a shuffle.
     """
-    keys = materialize(keys.toDF("_dropped").distinct())
+    by = by or (document_key(),)
+    names = [f"_dropped{i}" for i in range(len(by))]
+    keys = materialize(keys.toDF(*names).distinct())
     if keys.count() <= BROADCAST_ROWS:
         keys = F.broadcast(keys)
-    return docs.join(keys, document_key() == keys["_dropped"], "left_anti")
+    return docs.join(keys, [value == keys[name] for value, name in zip(by, names, strict=True)], "left_anti")
 
 
 def set_aside(docs: DataFrame, *used: str) -> DataFrame:

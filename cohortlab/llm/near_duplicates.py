@@ -243,7 +243,8 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90, group_size
 
     Returns ``key`` (``doc_id``, or a hash of the text where that is null), ``n_shingles`` (size
     of the set) and ``component_id`` (smallest key reachable over links, the own included) for each row.
-    Rows that share an id are separate documents.
+    Rows that share an id are separate documents; ``text_hash`` tells them apart, and ``component_hash`` is that of
+    the row behind ``component_id``, the smallest if there are several.
     Null, empty and blank texts have no n-grams and are linked with nothing. An empty table gives an
     empty result. Sets are compared through 64-bit hashes of their n-grams.
 
@@ -349,15 +350,11 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90, group_size
 
     linked = connected_components(tasks.groupBy("component", "i", "j").applyInArrow(join, "a long, b long"))
     # Smallest key by component, handed back to every node, then to every document of that node.
-    named = firsts.join(linked, "node", "left").select("node", "key", F.coalesce("component", "node").alias("component"))
-    least = named.groupBy("component").agg(F.min("key").alias("component_id"))
-    named = named.join(least, "component").select("node", "component_id")
-    return (
-        documents.where("node is not null")
-        .join(named, "node")
-        .select("key", "n_shingles", "component_id")
-        .unionByName(documents.where("node is null").select("key", "n_shingles", F.col("key").alias("component_id")))
-    )
+    named = firsts.join(linked, "node", "left").select("node", "key", "text_hash", F.coalesce("component", "node").alias("component"))
+    least = named.groupBy("component").agg(F.min(F.struct("key", "text_hash")).alias("least"))
+    named = named.join(least, "component").select("node", F.col("least.key").alias("component_id"), F.col("least.text_hash").alias("component_hash"))
+    alone = documents.where("node is null").withColumns({"component_id": F.col("key"), "component_hash": F.col("text_hash")})
+    return documents.where("node is not null").join(named, "node").unionByName(alone).drop("node")
 
 
 def _merged(groups: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: number of distinct three-word shingles, and the smallest id among documents linked to it."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return similar_documents(docs, n=3, percent=90).withColumnRenamed("key", "doc_id")
+    return similar_documents(docs, n=3, percent=90).select(F.col("key").alias("doc_id"), "n_shingles", "component_id")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

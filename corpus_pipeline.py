@@ -18,6 +18,7 @@ from cohortlab.llm.packing import pack_documents
 from cohortlab.llm.passages import remove_repeated_passages
 from cohortlab.llm.quality import score_quality, train_quality
 from cohortlab.llm.queries import QUALITY_ACCEPTED, tokenizer_file
+from cohortlab.llm.words import document_key
 from cohortlab.session import scratch_folder
 from cohortlab.sources.tables import read_table
 
@@ -32,10 +33,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document of smallest id in each group linked by 80 % or more common five-word shingles.
 
-    Rows that share an id stay or go together, but for exact repeats, of which one stays.
+    Of several texts with that id in one group the one of smallest hash stays, and of exact repeats one.
     """
-    grouped = similar_documents(docs, n=5, percent=80)
-    kept = drop_documents(docs, grouped.groupBy("key").agg(F.min("component_id").alias("least")).where("least < key").select("key"))
+    grouped = similar_documents(docs, n=5, percent=80).where("component_id != key or component_hash != text_hash")
+    kept = drop_documents(docs, grouped.select("key", "text_hash"), document_key(), F.xxhash64("text"))
     repeated = docs.groupBy("doc_id").count().where("doc_id is null or count > 1").limit(1).count()
     return kept.dropDuplicates(["doc_id", "text"]) if repeated else kept
 
@@ -51,8 +52,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item; shorter items are too common to tell."""
-    found = benchmark_overlap(docs, read_table(spark, folder, "benchmark"), width=10, shortest=10)
-    return drop_documents(docs, found.where("n_hit > 0").select("key"))
+    # Texts are known by their hash here, as ids can repeat with different texts.
+    texts = docs.select(F.lit(None).cast("long").alias("doc_id"), "text")
+    found = benchmark_overlap(texts, read_table(spark, folder, "benchmark"), width=10, shortest=10)
+    return drop_documents(docs, found.where("n_hit > 0").select("key"), F.xxhash64("text"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

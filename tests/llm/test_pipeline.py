@@ -79,6 +79,16 @@ def test_short_benchmark_items_leave_clean_documents(spark, tmp_path):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 4]
 
 
+def test_only_the_text_at_fault_goes_where_ids_repeat(spark, tmp_path):
+    a, b, c, item, path = " ".join(prose(70, 60)), " ".join(prose(71, 60)), " ".join(prose(72, 60)), " ".join(prose(73, 12)), str(tmp_path)
+    docs = table(spark, [(1, a), (7, a + " end"), (7, b), (8, c), (8, c + " end"), (9, None), (9, "")])
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_similar(spark, docs, path).collect()]
+    assert {(1, a), (7, b), (9, None), (9, "")} < set(kept) and len(kept) == 5 and kept.count((8, c)) + kept.count((8, c + " end")) == 1
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
+    kept = corpus_pipeline.drop_contaminated(spark, table(spark, [(7, f"{a} {item}"), (7, b), (None, item), (None, c)]), path)
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, c), (7, b)]
+
+
 def test_stages_accept_an_empty_table(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     assert all(stage(spark, docs, folder).count() == 0 for _, stage in corpus_pipeline.STAGES)
