@@ -15,7 +15,7 @@ from cohortlab.llm.main_text import best_stretch, extract_main_text, learn_tag_c
 from cohortlab.llm.near_duplicates import similar_documents
 from cohortlab.llm.packing import pack_documents
 from cohortlab.llm.passages import remove_repeated_passages
-from cohortlab.llm.quality import score_quality, train_quality
+from cohortlab.llm.quality import N_CLASSES, score_quality, train_quality
 from cohortlab.llm.token_counts import count_tokens
 from cohortlab.llm.warc import read_archives, read_records, write_archives
 from cohortlab.session import scratch_folder
@@ -159,6 +159,17 @@ def test_main_text(spark):
     assert (got[2].text, got[3].text, got[5].text) == ("", "", "cut")
 
 
+def test_quality_learns_from_sources_without_labels(spark):
+    """One source has labels, mostly good ones; the other has none and is mostly junk of another kind, made up for the test."""
+    known = [(i, " ".join(prose(200 + i, 60)), 1) for i in range(45)] + [(i, f"$$ {i} !! " * 30, 0) for i in range(45, 50)]
+    other = [(i, " ".join(prose(200 + i, 60)), None) for i in range(50, 80)] + [(i, f"BUY {i}% NOW!! " * 30, None) for i in range(80, 200)]
+    docs = spark.createDataFrame(known + other, "doc_id long, text string, quality int")
+    model = train_quality(docs, docs.where("quality is not null").select("doc_id", "quality"))
+    kept = {r.doc_id for r in score_quality(docs, model).where("quality_score >= 0.7").collect()}
+    assert kept == {*range(45), *range(50, 80)}
+    assert model.weights[2 * N_CLASSES + 2] < 0  # pairs of capitals, which only the source without labels has
+
+
 @pytest.mark.parametrize("attributes", ['style="overflow:hidden"', 'class="overflow-hidden"', 'aria-hidden="false"', "data-hidden=1", 'title="display:none"'])
 def test_main_text_reads_what_only_mentions_hidden(attributes):
     assert main_text(f"<div {attributes}><p>The text itself</p></div>", {}) == "The text itself"
