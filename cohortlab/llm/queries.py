@@ -14,6 +14,7 @@ from cohortlab.llm.main_text import extract_main_text, learn_tag_costs
 from cohortlab.llm.near_duplicates import similar_documents
 from cohortlab.llm.packing import pack_documents
 from cohortlab.llm.passages import remove_repeated_passages
+from cohortlab.llm.periodic_runs import collapse_repetition
 from cohortlab.llm.quality import score_quality, train_quality
 from cohortlab.llm.token_counts import count_tokens
 from cohortlab.llm.warc import read_archives, write_archives
@@ -119,3 +120,22 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
     records = read_archives(write_archives(pages, scratch_folder(spark, "warc")))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """Per document: its periodic stretches, the longest of them, and digests of all of them and of the text without repetition."""
+    found = collapse_repetition(docs.select("doc_id", "text"))
+    # Most words first, then the earliest, then the shortest period.
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("short"), r["start"], r["period"])))
+    found = found.withColumn("longest", longest).withColumn("length", -F.col("longest.short"))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("longest.start").alias("start"),
+        "length",
+        F.col("longest.period").alias("period"),
+        F.expr("length * 1000 div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
