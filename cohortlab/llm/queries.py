@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.llm.byte_passages import remove_repeated_strings
 from cohortlab.llm.contamination import benchmark_overlap
 from cohortlab.llm.fingerprints import compare_with_edits
 from cohortlab.llm.language import predict_language, train_languages
@@ -139,3 +140,9 @@ def describe_runs(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: bytes, those cut because an earlier document holds them too, and a digest of the rest."""
+    kept = remove_repeated_strings(read_table(spark, folder, "documents").select("doc_id", "text"), width=50)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
