@@ -1,12 +1,8 @@
 """Jobs that publish result tables.
 
-Every table is written as parquet partitioned by ``study_id`` and ``as_of`` with
-dynamic partition overwrite, so a run replaces exactly the partitions of the
-studies and snapshot dates it computed and leaves all others alone; rerunning
-with the same input rewrites the same rows. Each job writes its data tables
-first and its manifest last, and the manifest's counts are read back from the
-written tables, so after a stop a rerun converges to the same tables and
-manifest.
+The build jobs publish all their tables and a manifest as one version (see :mod:`cohortlab.sources.published`), divided by study
+and as-of date: a run replaces what it computed and leaves other studies and dates alone. The manifest's counts are
+taken from the written tables.
 """
 
 from __future__ import annotations
@@ -15,95 +11,79 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cohortlab.operators import clean, describe, history, progress, release, reshape, review, snapshot, tables
 from cohortlab.operators.snapshot import EVENTS
 from cohortlab.session import materialize, path_exists
 from cohortlab.sources.csv_exports import read_csv_exports
+from cohortlab.sources.published import Publication, read_studies, replace_studies
 from cohortlab.sources.tables import read_export, read_table
 
 PARTITIONS = ["study_id", "as_of"]
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` partitioned by study and as-of date, replacing only those partitions."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .parquet(path)
-    )
+def _with_as_of(df: DataFrame, studies: DataFrame) -> DataFrame:
+    return df if "as_of" in df.columns else df.join(studies, "study_id")
 
 
-def _with_as_of(df: DataFrame, studies: DataFrame) -> DataFrame:
-    if "as_of" in df.columns:
-        return df
-    return df.join(F.broadcast(studies), "study_id", "inner")
-
-
-def _manifest(spark: SparkSession, out: str, names: list[str], studies: DataFrame, label: str, ordinal: str | None = None) -> DataFrame:
-    """Row counts per study of each written table, zeros included, read back from the files."""
-    counts = None
-    for name in names:
-        c = spark.read.schema("study_id string, as_of date").parquet(f"{out}/{name}").join(F.broadcast(studies), PARTITIONS, "left_semi")
-        c = c.groupBy(*PARTITIONS).agg(F.count(F.lit(1)).alias("n_rows")).withColumn(label, F.lit(name))
-        counts = c if counts is None else counts.unionByName(c)
-    grid = studies.select(*PARTITIONS, F.explode(F.array(*[F.lit(n) for n in names])).alias(label))
-    if ordinal:
-        order = F.create_map(*[x for i, n in enumerate(names, 1) for x in (F.lit(n), F.lit(i))])
-        grid = grid.withColumn(ordinal, F.try_element_at(order, F.col(label)).cast("int"))
-    m = grid.join(counts, [*PARTITIONS, label], "left").withColumn("n_rows", F.coalesce(F.col("n_rows"), F.lit(0)).cast("long"))
-    write_table(m, f"{out}/_manifest")
-    cols = ["study_id", "as_of"] + ([ordinal] if ordinal else []) + [label, "n_rows"]
-    return spark.read.schema(m.schema).parquet(f"{out}/_manifest").join(F.broadcast(studies), PARTITIONS, "left_semi").select(*cols)
+def _snapshots(export: DataFrame) -> DataFrame:
+    """Study and as-of date of each newest export, also of one without a usable record."""
+    return materialize(snapshot.ranked_files(export).filter(F.col("file_rank") == 1).select(*PARTITIONS))
+
+
+def _publish(publication: Publication, studies: DataFrame, written: dict[str, DataFrame], label: str, ordinal: str | None = None) -> DataFrame:
+    """Count the rows of each written table per study, zeros included, and publish the counts with the tables."""
+    grid = counts = None
+    for place, (name, table) in enumerate(written.items(), 1):
+        row = [F.lit(place).alias(ordinal)] if ordinal else []
+        each = studies.select(*PARTITIONS, *row, F.lit(name).alias(label))
+        n = table.groupBy(*PARTITIONS).agg(F.count(F.lit(1)).alias("n_rows")).withColumn(label, F.lit(name))
+        grid, counts = (each, n) if grid is None else (grid.unionByName(each), counts.unionByName(n))
+    manifest = grid.join(counts, [*PARTITIONS, label], "left").withColumn("n_rows", F.coalesce("n_rows", F.lit(0)).cast("long"))
+    manifest = publication.write("manifest", manifest.select(*grid.columns, "n_rows"))
+    publication.publish(studies)
+    return manifest
 
 
 def analysis_tables_build(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Clean the newest exports and write visits, one table per event, subjects, roster and quarantine.
+    """Clean the newest exports and publish visits, one table per event, subjects, roster and quarantine.
 
-    Returns the manifest: one row per study and table ('visits', 'event_<event>',
-    'subjects', 'roster') with the rows written.
+    ``clean_visits`` holds the visits with labels, flags and bands. Returns the manifest: one row per study and
+    table ('visits', 'event_<event>', 'subjects', 'roster') with the rows written.
     """
     export = read_export(spark, f"{folder}/visit_export.parquet")
-    current = snapshot.current_visits(export)
-    write_table(current, f"{out}/visits")
-    write_table(snapshot.quarantined_rows(export), f"{out}/quarantine")
-    # The folder also keeps older snapshots; everything below is about those just written.
-    studies = materialize(current.select(*PARTITIONS).distinct())
-    visits = spark.read.schema(current.schema).parquet(f"{out}/visits").join(studies, PARTITIONS, "left_semi")
+    publication, studies = Publication(spark, out, PARTITIONS), _snapshots(export)
+    visits = publication.write("visits", snapshot.current_visits(export))
+    publication.write("quarantine", snapshot.quarantined_rows(export))
+    publication.write("clean_visits", _with_as_of(clean.clean_visits(visits, read_table(spark, folder, "codebook")), studies))
     layout = reshape.event_columns(visits)
-    names = ["visits"]
+    written = {"visits": visits}
     for e in EVENTS:
-        cols = layout.get(e, [])
-        rows = visits.filter(F.col("event") == e).select("study_id", "record_id", "event_ord", "as_of", *cols)
-        write_table(rows, f"{out}/event_{e}")
-        names.append(f"event_{e}")
-    write_table(reshape.widen_by_event(visits, layout), f"{out}/subjects")
-    write_table(_with_as_of(reshape.subject_status(visits), studies), f"{out}/roster")
-    names += ["subjects", "roster"]
-    return _manifest(spark, out, names, studies, "table")
+        rows = visits.filter(F.col("event") == e).select("study_id", "record_id", "event_ord", "as_of", *layout.get(e, []))
+        written[f"event_{e}"] = publication.write(f"event_{e}", rows)
+    written["subjects"] = publication.write("subjects", _with_as_of(reshape.widen_by_event(visits, layout), studies))
+    written["roster"] = publication.write("roster", _with_as_of(reshape.subject_status(visits), studies))
+    return _publish(publication, studies, written, "table")
 
 
 def comparison_tables_build(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Write the overall, two-arm, multi-site, per-visit and missing-data tables of every study."""
+    """Publish the overall, two-arm, multi-site, per-visit and missing-data tables of every study."""
     export = read_export(spark, f"{folder}/visit_export.parquet")
+    publication, studies = Publication(spark, out, PARTITIONS), _snapshots(export)
     codebook = read_table(spark, folder, "codebook")
     visits = materialize(snapshot.current_visits(export))
-    studies = visits.select(*PARTITIONS).distinct()
     frame = materialize(reshape.subject_frame(visits, codebook))
     kinds = tables.analysis_kinds(read_table(spark, folder, "field_dictionary"))
     schedule = read_table(spark, folder, "event_schedule")
-    built: dict[str, Callable[[], DataFrame]] = {
-        "table_overall": lambda: tables.table_overall(frame, kinds, clean.levels_by_frequency(visits, codebook)),
-        "table_two_group": lambda: tables.table_two_group(frame, kinds),
-        "table_multi_group": lambda: tables.table_multi_group(frame, kinds),
-        "table_by_visit": lambda: tables.table_by_visit(reshape.measured_visits(visits), schedule),
-        "missing_summary": lambda: describe.missing_summary(frame),
+    built = {
+        "table_overall": tables.table_overall(frame, kinds, clean.levels_by_frequency(visits, codebook)),
+        "table_two_group": tables.table_two_group(frame, kinds),
+        "table_multi_group": tables.table_multi_group(frame, kinds),
+        "table_by_visit": tables.table_by_visit(reshape.measured_visits(visits), schedule),
+        "missing_summary": describe.missing_summary(frame),
     }
-    for name, make in built.items():
-        write_table(_with_as_of(make(), studies), f"{out}/{name}")
-    return _manifest(spark, out, list(built), studies, "table")
+    written = {name: publication.write(name, _with_as_of(table, studies)) for name, table in built.items()}
+    return _publish(publication, studies, written, "table")
 
 
 REPORT_SECTIONS = [
@@ -156,31 +136,13 @@ def report_sections(spark: SparkSession, folder: str, visits: DataFrame) -> dict
 
 
 def progress_report(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Compute and write every progress section for every study; return the manifest."""
+    """Compute and publish every progress section for every study; return the manifest."""
     export = read_export(spark, f"{folder}/visit_export.parquet")
-    visits = materialize(snapshot.current_visits(export))
-    studies = visits.select(*PARTITIONS).distinct()
-    sections = report_sections(spark, folder, visits)
-    for name in REPORT_SECTIONS:
-        write_table(_with_as_of(sections[name](), studies), f"{out}/{name}")
-    return _manifest(spark, out, REPORT_SECTIONS, studies, "section", ordinal="section_ord")
-
-
-def replace_studies(df: DataFrame, studies: DataFrame, path: str) -> None:
-    """Write ``df`` by study, replacing all that ``path`` held for ``studies``, also where ``df`` has no row.
-
-    A study's partition is replaced only if something is written to it, so each gets one more row with
-    ``filler`` true. :func:`read_studies` leaves those rows out.
-    """
-    fillers = studies.select("study_id").distinct().withColumn("filler", F.lit(True))
-    rows = df.withColumn("filler", F.lit(False)).unionByName(fillers, allowMissingColumns=True)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("study_id").parquet(path)
-
-
-def read_studies(like: DataFrame, path: str) -> DataFrame:
-    """The table written by :func:`replace_studies`, in the columns of ``like``."""
-    schema = T.StructType([*like.schema.fields, T.StructField("filler", T.BooleanType())])
-    return like.sparkSession.read.schema(schema).parquet(path).filter(~F.col("filler")).select(*like.columns)
+    publication, studies = Publication(spark, out, PARTITIONS), _snapshots(export)
+    sections = report_sections(spark, folder, materialize(snapshot.current_visits(export)))
+    written = {name: publication.write(name, _with_as_of(sections[name](), studies)) for name in REPORT_SECTIONS}
+    manifest = _publish(publication, studies, written, "section", ordinal="section_ord")
+    return manifest.select(*PARTITIONS, "section_ord", "section", "n_rows")
 
 
 def edit_checks(spark: SparkSession, folder: str, out: str) -> DataFrame:

@@ -18,36 +18,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import snapshot
-from cohortlab.session import path_exists
+from cohortlab.session import materialize, path_exists
+from cohortlab.sources.published import read_studies, replace_studies
 from cohortlab.sources.tables import EXPORT_COLUMNS, EXPORT_SCHEMA
 
-STATE_CAP = 1_000_000
-
-
-def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("study_id").parquet(path)
+STATE = "study_id string, source_file string, export_ts timestamp, as_of date"
 
 
 def merge_batch(batch: DataFrame, landing: str, out: str) -> None:
-    """Apply one batch of landed export rows to the visits table under ``out``."""
+    """Apply one batch of landed export rows to the visits table under ``out``.
+
+    The state is written last, so a batch that stops half way is merged again as a whole.
+    """
     spark = batch.sparkSession
     files = snapshot.ranked_files(batch).filter(F.col("file_rank") == 1).select("study_id", "source_file", "export_ts", "as_of")
     state_path = f"{out}/state"
     if path_exists(spark, state_path):
-        state = spark.read.parquet(state_path).select("study_id", F.col("export_ts").alias("merged_ts"))
+        state = read_studies(spark.createDataFrame([], STATE), state_path).select("study_id", F.col("export_ts").alias("merged_ts"))
         files = files.join(state, "study_id", "left")
         files = files.filter(F.col("merged_ts").isNull() | (F.col("export_ts") >= F.col("merged_ts"))).drop("merged_ts")
-    winners = files.limit(STATE_CAP + 1).collect()
-    if not winners:
+    chosen = materialize(files)
+    if chosen.isEmpty():
         return
-    if len(winners) > STATE_CAP:
-        raise ValueError("too many studies in one batch")
-    chosen = spark.createDataFrame(winners, "study_id string, source_file string, export_ts timestamp, as_of date")
     landed = spark.read.schema(EXPORT_SCHEMA).parquet(landing).select(*EXPORT_COLUMNS)
-    rows = landed.join(F.broadcast(chosen.select("study_id", "source_file", "as_of")), ["study_id", "source_file"], "inner")
-    _write(snapshot.current_from_rows(rows), f"{out}/visits")
-    _write(snapshot.conflicting_rows(rows), f"{out}/quarantine")
-    _write(chosen, state_path)
+    rows = landed.join(chosen.select("study_id", "source_file", "as_of"), ["study_id", "source_file"])
+    replace_studies(snapshot.current_from_rows(rows), chosen, f"{out}/visits")
+    replace_studies(snapshot.conflicting_rows(rows), chosen, f"{out}/quarantine")
+    replace_studies(chosen, chosen, state_path)
 
 
 def merge_export_stream(spark: SparkSession, landing: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -76,4 +73,5 @@ def merge_export_stream(spark: SparkSession, landing: str, out: str, max_files_p
 
 def merged_visits(spark: SparkSession, out: str) -> DataFrame:
     """The merged visits table in current-visit column order."""
-    return spark.read.parquet(f"{out}/visits").select(*snapshot.CURRENT_COLUMNS)
+    no_rows = spark.createDataFrame([], EXPORT_SCHEMA).withColumn("as_of", F.current_date())
+    return read_studies(snapshot.current_from_rows(no_rows), f"{out}/visits")

@@ -1,11 +1,14 @@
 """Publishing jobs and the streaming merge, on exports cut from the visit table."""
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cohortlab.operators import snapshot
 from cohortlab.plans import jobs
 from cohortlab.session import scratch_folder
-from cohortlab.sources.tables import read_export
+from cohortlab.sources.published import Publication, read_published
+from cohortlab.sources.tables import EXPORT_FIELDS, EXPORT_SCHEMA, read_export
 from cohortlab.streaming.export_merge import merge_export_stream
 
 
@@ -18,6 +21,7 @@ def test_build_keeps_older_snapshots_and_lists_empty_tables(spark, root):
     for name in (older, newest):
         rows = export.where(F.col("source_file") == newest).withColumn("source_file", F.lit(name))
         rows.write.parquet(f"{base}/{name}/visit_export.parquet")
+        spark.read.parquet(f"{root}/sf0.001/codebook.parquet").write.parquet(f"{base}/{name}/codebook.parquet")
         manifests.append(jobs.analysis_tables_build(spark, f"{base}/{name}", f"{base}/out").collect())
     for manifest in manifests:
         assert len({r.as_of for r in manifest}) == 1 and len({r.table for r in manifest}) == len(manifest)
@@ -32,3 +36,66 @@ def test_stream_merge_takes_all_parts_of_an_export(spark, root):
     got = merge_export_stream(spark, f"{base}/landing", f"{base}/out", max_files_per_trigger=1)
     want = snapshot.current_visits(export).select(*got.columns)
     assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
+
+
+def visit(study: str, stamp: str, record: str, **values) -> dict:
+    """One export row; all rows here are made up for the test."""
+    row = dict.fromkeys(n for n, _ in EXPORT_FIELDS)
+    return row | {"study_id": study, "source_file": f"{study}_DATA_{stamp}.csv", "record_id": record, "redcap_event_name": "baseline", "date": "2024-01-02"} | values
+
+
+def land(spark, path: str, rows: list[dict]) -> None:
+    columns = [n for n, _ in EXPORT_FIELDS]
+    spark.createDataFrame([[r[c] for c in columns] for r in rows], EXPORT_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+
+def test_stream_merge_forgets_rows_that_now_conflict_and_keeps_study_names(spark):
+    base = scratch_folder(spark, "merge-conflict")
+    land(spark, f"{base}/landing", [visit("001", "2024-01-05_1000", "7", sbp=120.0), visit("ST2", "2024-01-05_1000", "1")])
+    first = merge_export_stream(spark, f"{base}/landing", f"{base}/out")
+    assert sorted((r.study_id, r.record_id) for r in first.collect()) == [("001", "7"), ("ST2", "1")]
+    land(spark, f"{base}/landing", [visit("001", "2024-01-06_1000", "7", sbp=b) for b in (120.0, 130.0)])
+    second = merge_export_stream(spark, f"{base}/landing", f"{base}/out")
+    assert [(r.study_id, r.record_id) for r in second.collect()] == [("ST2", "1")]
+
+
+def test_a_second_export_of_a_day_replaces_the_first(spark, root):
+    base = scratch_folder(spark, "same-day")
+    clash = [visit("001", "2024-01-05_1000", "7", sbp=b) for b in (120.0, 130.0)]
+    land(spark, f"{base}/a/visit_export.parquet", [*clash, visit("ST2", "2024-01-05_1000", "1")])
+    land(spark, f"{base}/b/visit_export.parquet", [visit("001", "2024-01-05_1100", "7", sbp=130.0)])
+    for name in "ab":
+        spark.read.parquet(f"{root}/sf0.001/codebook.parquet").write.parquet(f"{base}/{name}/codebook.parquet")
+    like = spark.createDataFrame([], "study_id string, as_of date, record_id string")
+    held = []
+    for name in "ab":
+        jobs.analysis_tables_build(spark, f"{base}/{name}", f"{base}/out")
+        held.append([sorted((r.study_id, r.record_id) for r in read_published(like, f"{base}/out", t, jobs.PARTITIONS).collect()) for t in ("visits", "quarantine")])
+    assert held == [[[("ST2", "1")], [("001", "7")] * 2], [[("001", "7"), ("ST2", "1")], []]]
+
+
+def test_readers_see_whole_versions_only(spark):
+    base = scratch_folder(spark, "versions")
+
+    def rows(*values):
+        return spark.createDataFrame(values, "part string, n int")
+
+    def seen():
+        return [sorted(tuple(r) for r in read_published(rows(("", 0)), base, t, ["part"]).collect()) for t in ("left", "right")]
+
+    assert seen() == [[], []]
+    one = Publication(spark, base, ["part"])
+    one.write("left", rows(("01", 1), ("b", 1)))
+    one.write("right", rows(("01", 2)))
+    assert seen() == [[], []]
+    one.publish(rows(("01", 0), ("b", 0)))
+    assert seen() == [[("01", 1), ("b", 1)], [("01", 2)]]
+    stopped = Publication(spark, base, ["part"])
+    stopped.write("left", rows(("01", 5)))
+    two = Publication(spark, base, ["part"])
+    two.write("left", rows(("01", 3)))
+    two.write("right", rows(("c", 3)).limit(0))
+    two.publish(rows(("01", 0)))
+    assert seen() == [[("01", 3), ("b", 1)], []]
+    with pytest.raises(AnalysisException):
+        stopped.publish(rows(("01", 0)))
