@@ -42,9 +42,9 @@ def category_counts(posts: DataFrame) -> DataFrame:
     return per.unionByName(total).select("category", F.col("n").cast("long"))
 
 
-def section_index(records: DataFrame, posts: DataFrame) -> DataFrame:
+def section_index(records: DataFrame, posts: DataFrame, *carry: str) -> DataFrame:
     """Per search record: its post, anchor, page flag, word count, whether the post is listed,
-    and the post's number of section records."""
+    and the post's number of section records; then the columns ``carry`` of the record."""
     pid = F.regexp_extract(F.col("href"), HREF_PATTERN, 1)
     base = records.select(
         "object_id",
@@ -52,12 +52,20 @@ def section_index(records: DataFrame, posts: DataFrame) -> DataFrame:
         F.when(F.col("object_id").contains("#"), F.substring_index(F.col("object_id"), "#", -1)).alias("anchor"),
         (F.col("section") == "").alias("is_page"),
         F.regexp_count(F.col("text"), F.lit(r"(?U)\S+")).cast("long").alias("n_words"),
+        *carry,
     )
     listed = posts.select("post_id").distinct().withColumn("listed", F.lit(True))
     sections = base.filter(F.col("post_id").isNotNull()).groupBy("post_id").agg(F.count_if(~F.col("is_page")).alias("n_sections"))
     out = base.join(listed, "post_id", "left").join(sections, "post_id", "left")
     return out.select(
-        "object_id", "post_id", "anchor", "is_page", "n_words", F.coalesce(F.col("listed"), F.lit(False)).alias("listed"), F.col("n_sections").cast("long")
+        "object_id",
+        "post_id",
+        "anchor",
+        "is_page",
+        "n_words",
+        F.coalesce(F.col("listed"), F.lit(False)).alias("listed"),
+        F.col("n_sections").cast("long"),
+        *carry,
     )
 
 

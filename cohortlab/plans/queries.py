@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import clean, describe, documents, inference, outcomes, progress, reshape, snapshot, tables
-from cohortlab.plans import jobs
+from cohortlab.plans import jobs, search_index
 from cohortlab.session import materialize, scratch_folder
 from cohortlab.sources.tables import read_export, read_table
 
@@ -434,7 +434,13 @@ def category_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def section_index(spark: SparkSession, folder: str) -> DataFrame:
-    return documents.section_index(read_table(spark, folder, "search_records"), read_table(spark, folder, "posts"))
+    return search_index.build_search_index(spark, folder, scratch_folder(spark, "search-index"))
+
+
+def site_search(spark: SparkSession, folder: str, query: str = "enrollment forecast") -> DataFrame:
+    index = scratch_folder(spark, "search-index")
+    search_index.build_search_index(spark, folder, index)
+    return search_index.search_site(spark, index, query)
 
 
 def weighted_search(spark: SparkSession, folder: str, query: str = DEFAULT_QUERY) -> DataFrame:
