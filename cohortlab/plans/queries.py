@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.operators import clean, describe, documents, inference, outcomes, progress, reshape, snapshot, tables
+from cohortlab.operators import clean, describe, documents, inference, outcomes, progress, regression, reshape, snapshot, tables
 from cohortlab.plans import jobs, search_index
 from cohortlab.session import materialize, scratch_folder
 from cohortlab.sources.tables import read_export, read_table
@@ -418,6 +418,10 @@ def effect_statements(spark: SparkSession, folder: str) -> DataFrame:
     return tables.effect_statements(inference.welch_t(_scores(spark, folder)))
 
 
+def dropout_odds(spark: SparkSession, folder: str) -> DataFrame:
+    return regression.dropout_odds(_rollup(spark, folder, labelled=True))
+
+
 # Posts and search
 
 

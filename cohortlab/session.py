@@ -93,3 +93,14 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df):
+    """``df`` as written to a new folder in the shared storage and read back.
+
+    Like :func:`materialize`, for tables made anew in a loop: files have a known size, whereas the estimated size of a
+    checkpoint grows with every join it went through, until planning takes forever.
+    """
+    path = scratch_folder(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
