@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.word_table import PerWorker, WordTable
+from cohortlab.llm.word_table import WordTable, once_per_worker
 from cohortlab.llm.words import NOT_SPACE, document_key, slices, split_words, utf8
 from cohortlab.session import ship_kernels
 
@@ -107,13 +107,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity_bits: int = 10, end
     """
     ship_kernels()
     with open(tokenizer, encoding="utf-8") as file:
-        encoder = docs.sparkSession.sparkContext.broadcast(PerWorker(DocumentEncoder, file.read(), end_id))
+        encoder = docs.sparkSession.sparkContext.broadcast({"arguments": [file.read(), end_id]})
     fields = pa.schema(
         [("key", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())]
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder.value.get()
+        encode = once_per_worker(encoder.value, DocumentEncoder)
         sequence = TaskContext.get().partitionId() << 33
         waiting = [pa.table([[]] * 5, schema=pa.schema(list(fields)[:5])) for _ in range(capacity_bits + 1)]
 

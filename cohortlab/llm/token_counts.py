@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.word_table import PerWorker, WordTable
+from cohortlab.llm.word_table import WordTable, once_per_worker
 from cohortlab.llm.words import NOT_SPACE, document_key, slices, split_words, utf8
 from cohortlab.session import ship_kernels
 
@@ -120,10 +120,10 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
     ship_kernels()
     with open(tokenizer, encoding="utf-8") as file:
-        counter = docs.sparkSession.sparkContext.broadcast(PerWorker(TokenCounter, file.read()))
+        counter = docs.sparkSession.sparkContext.broadcast({"arguments": [file.read()]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = counter.value.get()
+        tokens = once_per_worker(counter.value, TokenCounter)
         for batch in slices(batches, limit=2 << 20):
             texts = batch.column("text")
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(np.diff(utf8(texts)[1])), pa.array(tokens(texts))], ["key", "n_bytes", "n_tokens"])

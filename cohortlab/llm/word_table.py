@@ -11,17 +11,15 @@ from cohortlab.llm.words import hash_words
 MOST_WORDS = 1 << 21
 
 
-class PerWorker:
-    """Makes an object on first use and keeps it. As a broadcast value it lives as long as the Python worker,
-    so what a word table has learned in one task serves the next."""
+def once_per_worker(shared: dict, make: Callable):
+    """``make(*shared["arguments"])``, made on first use and kept in ``shared``.
 
-    def __init__(self, make: Callable, *arguments):
-        self.make, self.arguments, self.held = make, arguments, None
-
-    def get(self):
-        if self.held is None:
-            self.held = self.make(*self.arguments)
-        return self.held
+    As a broadcast value, ``shared`` lives as long as the Python worker, so what a word table has learned in one task serves
+    the next. It is sent without the object, whose class workers may not be able to import.
+    """
+    if "made" not in shared:
+        shared["made"] = make(*shared["arguments"])
+    return shared["made"]
 
 
 class WordTable:
