@@ -196,29 +196,40 @@ def current_visits(export: DataFrame) -> DataFrame:
     return current_from_rows(newest_rows(export))
 
 
+def row_digest() -> F.Column:
+    """128 bits that tell export rows apart. A hash skips nulls, so which columns are null is hashed as well."""
+    values = [*[F.col(c) for c in EXPORT_COLUMNS], *[F.col(c).isNull() for c in EXPORT_COLUMNS]]
+    return F.struct(F.xxhash64(*values), F.xxhash64(F.lit(1), *values))
+
+
 def current_from_rows(rows: DataFrame) -> DataFrame:
     """Current-visit rows from raw rows of one file per study that carry ``as_of``.
 
-    Rows are hash-partitioned by subject once. Collapsing exact repeats and counting
-    versions per (subject, event) run inside those partitions, and the result stays
-    partitioned by subject, so per-subject roll-ups and windows downstream reuse it.
+    Rows are hash-partitioned by subject once. Within a (subject, event), exact repeats share a digest made in the
+    scan and a conflict shows as two digests, so only the columns that the query needs are shuffled. The result stays
+    partitioned by subject, and per-subject roll-ups and windows downstream reuse that.
     """
-    versions = subject_versions(rows, ["as_of"])
-    n_versions = F.count(F.lit(1)).over(Window.partitionBy(*KEY))
-    accepted = versions.withColumn("_n_versions", n_versions).filter(F.col("_n_versions") == 1)
-    return _to_current(accepted).select(*CURRENT_COLUMNS)
+    same_key = Window.partitionBy(*KEY)
+    numbered = _keyed(rows).withColumn("_digest", row_digest()).repartition(*SUBJECT).withColumns(
+        {"_copy": F.row_number().over(same_key.orderBy("_digest")), "_last": F.max("_digest").over(same_key)}
+    )
+    return _to_current(numbered.filter((F.col("_copy") == 1) & (F.col("_digest") == F.col("_last")))).select(*CURRENT_COLUMNS)
 
 
-def subject_versions(rows: DataFrame, carry: list[str]) -> DataFrame:
-    """Distinct raw rows with cleaned keys, partitioned by subject in a single shuffle."""
-    keyed = rows.withColumns(
+def _keyed(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``event``, and blank keys as null."""
+    return rows.withColumns(
         {
             "study_id": F.nullif("study_id", F.lit("")),
             "record_id": F.nullif("record_id", F.lit("")),
             "event": F.nullif(event_name(F.col("redcap_event_name")), F.lit("")),
         }
     )
-    return keyed.repartition(*SUBJECT).groupBy(*EXPORT_COLUMNS, "event", *carry).agg(F.count(F.lit(1)).alias("n_copies"))
+
+
+def subject_versions(rows: DataFrame, carry: list[str]) -> DataFrame:
+    """Distinct raw rows with cleaned keys, partitioned by subject in a single shuffle."""
+    return _keyed(rows).repartition(*SUBJECT).groupBy(*EXPORT_COLUMNS, "event", *carry).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
 def conflicting_rows(rows: DataFrame) -> DataFrame:
@@ -255,7 +266,7 @@ def snapshot_changes(export: DataFrame) -> DataFrame:
     """Records added, removed or changed between each study's previous and newest export.
 
     Within each file, exact repeats count once and conflicting keys are ignored.
-    Versions are compared on every raw column except the file name, null equal to null.
+    Versions are compared on every raw column except the file name and the event's suffix, null equal to null.
     """
     files = ranked_files(export).filter(F.col("file_rank") <= 2).select("study_id", "source_file", "file_rank")
     multi = files.filter(F.col("file_rank") == 2).select("study_id")
@@ -272,6 +283,8 @@ def snapshot_changes(export: DataFrame) -> DataFrame:
     joined = new.join(old, KEY, "full_outer")
     same = F.lit(True)
     for c in compared:
+        if c == "redcap_event_name":
+            continue  # the rows share their event; only its suffix may differ
         same = same & F.col(f"n_{c}").eqNullSafe(F.col(f"o_{c}"))
     in_new = F.col("n_redcap_event_name").isNotNull()
     in_old = F.col("o_redcap_event_name").isNotNull()

@@ -272,3 +272,8 @@ def test_t_quantile(spark):
     df = spark.createDataFrame([(4.0,), (30.0,)], "df double")
     got = [r.q for r in with_t_quantile(df, 0.975, "df", "q").collect()]
     assert got == pytest.approx([2.776445, 2.042272], abs=1e-6)
+
+
+def test_one_value_in_different_columns_is_a_conflict(spark):
+    repeat, moved = ([row(NEW, r, "baseline", None, **{c: 90.0}) for c in columns] for r, columns in (("1", ("sbp", "sbp")), ("2", ("sbp", "dbp"))))
+    assert [(r.record_id, r.sbp) for r in snapshot.current_visits(export(spark, repeat + moved)).collect()] == [("1", 90.0)]
