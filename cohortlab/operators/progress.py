@@ -253,6 +253,36 @@ def enrollment_forecast(rollup: DataFrame, pace: DataFrame, params: DataFrame) -
     )
 
 
+def goal_outlook(rollup: DataFrame, params: DataFrame) -> DataFrame:
+    """Per study, when it reaches its planned goal and its revised one, beside the enrollment of its last three months.
+
+    The revised goal allows for subjects who will leave (see :func:`completion_forecast`); what depends on it is null without one.
+    """
+    monthly = monthly_counts(rollup, params)
+    forecast = enrollment_forecast(rollup, weighted_pace(monthly, params), params)
+    revised = completion_forecast(attrition_table(rollup), params).select("study_id", "new_goal")
+    # One entry for each month of a study, newest first.
+    recent = monthly.groupBy("study_id").agg(F.sort_array(F.collect_list(F.struct("month", "n")), asc=False).alias("recent"))
+    base = studies(rollup).join(forecast.drop("goal_date", "required_pace"), "study_id").join(_params(params), "study_id", "left")
+    base = base.join(revised, "study_id", "left").join(recent, "study_id", "left")
+    goals = F.array(*[F.struct(F.lit(b).alias("basis"), F.col(c).cast("long").alias("goal")) for b, c in (("planned", "goal"), ("revised", "new_goal"))])
+    rows = base.withColumn("g", F.explode(goals)).withColumns({"basis": F.col("g.basis"), "goal": F.col("g.goal")})
+    rows = rows.withColumn("remaining", F.col("goal") - F.col("n_roster"))
+    days = F.try_divide(F.col("goal") - F.col("n_baselines"), F.nullif("pace", F.lit(0.0))) * DAYS_PER_MONTH
+    rows = rows.withColumn("goal_date", _safe_date_add(F.col("as_of"), days))
+    return rows.select(
+        "study_id",
+        "basis",
+        "goal",
+        "remaining",
+        "pace",
+        "goal_date",
+        (F.col("goal_date") <= F.col("deadline")).alias("on_time"),
+        F.when(F.col("months_left") > 0, F.col("remaining") / F.col("months_left")).alias("required_pace"),
+        *[F.get("recent", F.lit(i))["n"].alias(name) for i, name in enumerate(("n_last", "n_second", "n_third"))],
+    )
+
+
 def _daily_running(events: DataFrame, keys: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return events.select("*", *[F.sum(c).over(w).cast("long").alias(f"cum_{c}") for c in value_cols])

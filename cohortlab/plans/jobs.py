@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.operators import clean, describe, history, progress, release, reshape, review, snapshot, tables
+from cohortlab.operators import clean, describe, history, observations, progress, release, reshape, review, snapshot, tables
 from cohortlab.operators.snapshot import EVENTS
 from cohortlab.session import materialize, path_exists
 from cohortlab.sources.csv_exports import read_csv_exports
@@ -168,6 +168,26 @@ def visit_windows(spark: SparkSession, folder: str, out: str, width: int = revie
     return review.visit_windows(offsets)
 
 
+def standard_observations(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Publish the standard long table of measures and scores by study; a rerun replaces a study's rows."""
+    export = read_export(spark, f"{folder}/visit_export.parquet")
+    publication, studies = Publication(spark, out, ["study_id"]), _snapshots(export)
+    found = publication.write("observations", observations.standard_observations(snapshot.current_visits(export), read_table(spark, folder, "field_dictionary")))
+    publication.publish(studies)
+    return found
+
+
+def due_visits(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Publish the visits to book and their counts per site; return the visits. A rerun replaces a study's lists."""
+    export = read_export(spark, f"{folder}/visit_export.parquet")
+    publication, studies = Publication(spark, out, ["study_id"]), _snapshots(export)
+    current = snapshot.current_visits(export)
+    found = publication.write("due_visits", observations.due_visits(current, reshape.subject_rollup(current), read_table(spark, folder, "event_schedule")))
+    publication.write("due_visit_counts", found.groupBy("study_id", "site", "state").agg(F.count(F.lit(1)).alias("n")))
+    publication.publish(studies)
+    return found
+
+
 def record_history(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Bring the version history up to date with the export files; return the whole history.
 

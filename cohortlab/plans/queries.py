@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.operators import clean, describe, documents, inference, outcomes, progress, regression, reshape, snapshot, tables
+from cohortlab.operators import clean, describe, documents, inference, observations, outcomes, progress, regression, reshape, snapshot, tables
 from cohortlab.plans import jobs, search_index
 from cohortlab.session import materialize, scratch_folder
 from cohortlab.sources.tables import read_export, read_table
@@ -183,6 +183,11 @@ def enrollment_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return progress.enrollment_forecast(rollup, pace, params)
 
 
+def goal_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    # One row per subject, read by the pace, the forecast and the attrition.
+    return progress.goal_outlook(materialize(_rollup(spark, folder)), _params(spark, folder))
+
+
 def cumulative_accrual(spark: SparkSession, folder: str) -> DataFrame:
     return progress.cumulative_accrual(_rollup(spark, folder))
 
@@ -418,6 +423,10 @@ def effect_statements(spark: SparkSession, folder: str) -> DataFrame:
     return tables.effect_statements(inference.welch_t(_scores(spark, folder)))
 
 
+def demographics_table(spark: SparkSession, folder: str) -> DataFrame:
+    return observations.demographics_table(_current(spark, folder), _codebook(spark, folder), read_table(spark, folder, "field_dictionary"))
+
+
 def dropout_odds(spark: SparkSession, folder: str) -> DataFrame:
     return regression.dropout_odds(_rollup(spark, folder, labelled=True))
 
@@ -486,3 +495,11 @@ def record_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def release_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.release_dataset(spark, folder, scratch_folder(spark, "release"))
+
+
+def standard_observations(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.standard_observations(spark, folder, scratch_folder(spark, "observations"))
+
+
+def due_visits(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.due_visits(spark, folder, scratch_folder(spark, "due-visits"))
