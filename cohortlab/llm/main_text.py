@@ -39,9 +39,11 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 # Elements that learned weights tell apart; others share one weight.
 KNOWN = INLINE | AROUND | ARTICLE | set("body html div section header p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tr td th blockquote pre figure figcaption hr".split())
 
+# A quotation mark opens a value only after an equals sign; a stray one elsewhere does not hide the end of its tag.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(RAW) + r")\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)",
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(RAW) + r")\b" + _ATTRIBUTES + r">.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>" + _ATTRIBUTES + r")(?:>|\Z)|<[!?][^>]*+(?:>|\Z)",
     re.I | re.S,
 )
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
@@ -189,9 +191,15 @@ def best_stretch(scores: list[float]) -> tuple[int, int]:
 
 
 def main_text(page: str, costs: dict[str, float]) -> str:
-    """Text of the page's best stretch: each word scores 1, each tag costs what ``costs`` says of its kind."""
+    """Text of the page's best stretch: each word scores 1, each tag costs what ``costs`` says of its kind.
+
+    Tags inside an article that the page marks cost nothing, however it is laid out.
+    """
     parts = parts_of(page)
     scores = [0.0 if p.skipped else -costs.get(_kind(p), 1.0) if p.name else float(len(p.text.split())) for p in parts]
+    own = [i for i in _own_articles(parts) if not parts[i].skipped]
+    for i in [i for i in own if parts[i].name == "article"] or own:
+        scores[i : parts[i].match + 1] = [max(x, 0.0) for x in scores[i : parts[i].match + 1]]
     start, end = best_stretch(scores)
     blocks, line = [], []
     for part in parts[start:end]:
