@@ -15,4 +15,4 @@ def test_wrappers_inside_an_article_cost_nothing():
 def test_a_stray_quotation_mark_hides_no_text():
     page = """<article><p>Before.</p><img alt="5" screen"><p>After it, a "quoted" word.</p><img alt="a > b"><p class='x>"y'>Last.</p></article>"""
     assert main_text(page, COSTS) == 'Before.\nAfter it, a "quoted" word.\nLast.'
-    assert main_text('<p>One</p><p title="never closed>Two</p><p>Three</p>', COSTS) == "One\nTwo\nThree"
+    assert main_text('<article><p>One</p><p title="never closed>Two</p><p>Three</p></article>', COSTS) == "One\nTwo\nThree"
