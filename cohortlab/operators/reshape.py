@@ -119,9 +119,11 @@ def subject_rollup(current: DataFrame, codebook: DataFrame | None = None) -> Dat
     aggs += [F.max(F.when(ev == e, F.col("visit_date"))).alias(f"{e}_date") for e in EVENTS]
     aggs += [
         F.max(F.when(pre, calendar_age(parse_date(F.col("dob")), F.col("visit_date")))).alias("age"),
+        F.max(F.when(pre, parse_date(F.col("dob")))).alias("dob"),
         F.max(F.when(pre, F.col("sex"))).alias("sex"),
         F.max(F.when(pre, F.col("race"))).alias("race"),
         F.max(F.when(pre, F.col("ethnicity"))).alias("ethnicity"),
+        F.max(F.when(scr, F.col("height"))).alias("height"),
         F.max(F.when(scr, F.col("bmi"))).alias("bmi"),
         F.max(F.when(scr, F.col("sbp"))).alias("sbp"),
         F.max(F.when(scr, F.col("dbp"))).alias("dbp"),

@@ -44,7 +44,8 @@ def reference_sql(name: str) -> str:
     body = _body(text)
     if not parts:
         return body
-    return "WITH " + ",\n".join(parts) + "\n" + body
+    joint = "" if body.startswith(",") else "\n"  # a body may go on with expressions of its own
+    return "WITH " + ",\n".join(parts) + joint + body
 
 
 def all_reference_sql() -> dict[str, str]:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.operators import clean, describe, documents, inference, observations, outcomes, progress, regression, reshape, snapshot, tables
+from cohortlab.operators import clean, describe, documents, inference, monitoring, observations, outcomes, progress, regression, reshape, snapshot, tables
 from cohortlab.plans import jobs, search_index
 from cohortlab.session import materialize, scratch_folder
 from cohortlab.sources.tables import read_export, read_table
@@ -212,6 +212,15 @@ def site_summary(spark: SparkSession, folder: str) -> DataFrame:
     return progress.site_summary(_rollup(spark, folder))
 
 
+def site_monitoring(spark: SparkSession, folder: str) -> DataFrame:
+    # Each indicator reads the current rows: built once.
+    return monitoring.site_monitoring(materialize(_current(spark, folder)), read_table(spark, folder, "event_schedule"))
+
+
+def double_enrollment(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.double_enrollment(_rollup(spark, folder))
+
+
 def retention_curve(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.retention_curve(_rollup(spark, folder))
 
