@@ -16,7 +16,8 @@ from cohortlab.session import ship_kernels
 
 SLOTS = 64
 SLOT_BITS = 6
-NAMED_LEVELS = (3, 4)
+# Which phrase names a slot takes first, by level: long phrases, and short ones only where a text has no long one for it.
+PREFERENCE = {1: 2, 2: 1, 3: 0, 4: 0}
 
 
 def _toss(symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -57,8 +58,9 @@ def parse(symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def fingerprints(texts: Sequence[bytes], limit: int = 1 << 21) -> np.ndarray:
     """One row of ``SLOTS`` 16-bit values for each UTF-8 text; 0 marks an empty slot.
 
-    The phrase names of the upper levels are dealt to slots by their leading bits, and each slot keeps its
-    least name. Texts are parsed ``limit`` bytes at a time.
+    Phrase names are dealt to slots by their leading bits, and each slot keeps its least name of the highest levels that
+    reach it. So long texts are known by phrases that hardly ever occur twice, and texts of a few dozen characters still have
+    phrases that survive an edit. Texts are parsed ``limit`` bytes at a time.
     """
     found = np.zeros((len(texts), SLOTS), np.uint16)
     sizes = np.cumsum([0, *map(len, texts)])
@@ -69,12 +71,13 @@ def fingerprints(texts: Sequence[bytes], limit: int = 1 << 21) -> np.ndarray:
         filled = np.flatnonzero(np.diff(sizes[at : end + 1]))
         starts = (sizes[at:end] - sizes[at])[filled]
         least = np.full((end - at) * SLOTS, np.iinfo(np.uint64).max)
-        for level in range(1, NAMED_LEVELS[-1] + 1) if len(filled) else ():
+        for later in PREFERENCE.values() if len(filled) else ():
             symbols, starts = parse(symbols, starts)
-            if level in NAMED_LEVELS:
-                document = np.repeat(filled, np.diff(np.append(starts, len(symbols))))
-                slot = (symbols >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-                np.minimum.at(least, document * SLOTS + slot, symbols)
+            document = np.repeat(filled, np.diff(np.append(starts, len(symbols))))
+            slot = (symbols >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+            # The two leading bits are the same for all names of a slot, so they can hold the preference.
+            ranked = (symbols & np.uint64((1 << 62) - 1)) | np.uint64(later << 62)
+            np.minimum.at(least, document * SLOTS + slot, ranked)
         values = np.maximum(mix(least) >> np.uint64(48), np.uint64(1)).astype(np.uint16)
         values[least == np.iinfo(np.uint64).max] = 0
         found[at:end] = values.reshape(-1, SLOTS)

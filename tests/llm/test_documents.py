@@ -213,3 +213,10 @@ def test_drop_documents_and_empty_tables(spark, docs):
     none = docs.limit(0)
     for result in (remove_repeated_passages(none), similar_documents(none), compare_with_edits(none)):
         assert result.count() == 0
+
+
+def test_fingerprints_of_short_texts_survive_an_edit():
+    texts = ["Visits start at nine in the clinic.", "A short note on blood pressure", "see below", "Please bring your form to the next visit."]
+    edited = [t[: len(t) - len(t) // 4] + n[: len(t) // 4] for t, n in zip(texts, texts[1:] + texts[:1], strict=True)]
+    own, other = (fingerprints([t.encode() for t in ts]) for ts in (texts, edited))
+    assert (likeness(own, other) > likeness(own, np.roll(own, -1, axis=0))).all()
