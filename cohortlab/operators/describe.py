@@ -3,9 +3,9 @@ counts, cross tables, missing counts and histograms.
 
 Every summary is one grouped aggregation over an ``unpivot`` of the analysis
 columns, so adding variables widens a single scan instead of adding jobs.
-Quantiles use Spark's exact ``percentile`` (linear interpolation at position
-1 + p(n - 1)); it keeps a map of distinct values per group and combines partial
-maps map-side, so its memory follows the number of distinct values, not rows.
+Quantiles interpolate linearly at position 1 + p(n - 1). Those of subjects use Spark's
+exact ``percentile``, which keeps a map of distinct values per group; those of all visits
+are found by rank, so that no task holds all distinct values of a column.
 Windows only run over already-aggregated level or variable tables.
 """
 
@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlab.operators.inference import running_count
 from cohortlab.operators.normality import shapiro_wilk
 from cohortlab.operators.snapshot import CURRENT_COLUMNS
 from cohortlab.session import materialize
@@ -88,16 +89,43 @@ def _stats(value: F.Column) -> list[F.Column]:
     ]
 
 
+def quartiles_by_rank(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exact quartiles per ``keys`` from rows of distinct non-null ``value`` and count ``c``, as ``percentile`` gives them.
+
+    The values around each quartile are found by their ranks, which come from counts per range of values. So no task holds
+    all distinct values of a column.
+    """
+    ranked = running_count(counts, keys, "c", "le")
+    sizes = ranked.groupBy(*keys).agg(F.max("le").alias("n"))
+    ranked = ranked.join(sizes, list(keys))
+    found = []
+    for i, p in enumerate(QUARTILES):
+        place = F.lit(p) * (F.col("n") - 1)
+        for side, rank in (("low", F.floor(place)), ("high", F.ceil(place))):
+            found.append(F.max(F.when((F.col("le") > rank) & (F.col("le") - F.col("c") <= rank), F.col("value"))).alias(f"{side}{i}"))
+    out = ranked.groupBy(*keys, "n").agg(*found)
+    part = [F.lit(p) * (F.col("n") - 1) - F.floor(F.lit(p) * (F.col("n") - 1)) for p in QUARTILES]
+    values = [((1 - part[i]) * F.col(f"low{i}") + part[i] * F.col(f"high{i}")).alias(name) for i, name in enumerate(("q1", "median", "q3"))]
+    return out.select(*keys, *values)
+
+
 def profile_ranges(current: DataFrame) -> DataFrame:
     """Count, nulls, min, quartiles, mean and max of each double column and the visit date (as days)."""
     doubles = [c for c, t in current.dtypes if t == "double"]
     wide = current.select("study_id", *[F.col(c) for c in doubles], F.unix_date("visit_date").cast("double").alias("visit_date"))
-    cols = doubles + ["visit_date"]
-    long = wide.unpivot("study_id", cols, "variable", "value")
-    agg = long.groupBy("study_id", "variable").agg(*_stats(F.col("value")), F.count_if(F.col("value").isNull()).alias("n_null"))
-    return agg.select(
-        "study_id", "variable", F.col("n").cast("long"), F.col("n_null").cast("long"), "min", "q1", "median", "mean", "q3", "max"
+    keys = ["study_id", "variable"]
+    # Counts per distinct value, read for the totals and for the ranks.
+    counts = materialize(wide.unpivot("study_id", [*doubles, "visit_date"], "variable", "value").groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("c")))
+    filled = F.col("value").isNotNull()
+    totals = counts.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(filled, F.col("c"))), F.lit(0)).alias("n"),
+        F.coalesce(F.sum(F.when(~filled, F.col("c"))), F.lit(0)).alias("n_null"),
+        F.min("value").alias("min"),
+        F.sum(F.col("value") * F.col("c")).alias("_sum"),
+        F.max("value").alias("max"),
     )
+    out = totals.join(quartiles_by_rank(counts.where(filled), keys), keys, "left").withColumn("mean", F.try_divide("_sum", "n"))
+    return out.select(*keys, F.col("n").cast("long"), F.col("n_null").cast("long"), "min", "q1", "median", "mean", "q3", "max")
 
 
 def _group_labels(group: F.Column) -> F.Column:
