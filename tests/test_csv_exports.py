@@ -5,6 +5,7 @@ import tempfile
 from pathlib import Path
 
 from cohortlab.plans.jobs import import_exports
+from cohortlab.sources.csv_exports import read_csv_exports
 from cohortlab.sources.tables import EXPORT_COLUMNS
 
 
@@ -34,3 +35,12 @@ def test_columns_follow_the_header_and_bad_records_are_set_aside(spark):
     assert spark.read.parquet(f"{base}/out/malformed_records").count() == 3
     refused = {Path(r.file).name for r in spark.read.parquet(f"{base}/out/refused_files").collect()}
     assert refused == {"missing.csv", "unknown.csv"}
+
+
+def test_columns_are_found_once_a_file_not_once_a_record(spark):
+    landing = Path(tempfile.mkdtemp(prefix="csv-exports-"))
+    write(landing / "a.csv", EXPORT_COLUMNS[::-1], [{"study_id": "001", "sex": "1"}, {"study_id": "001", "sex": "one"}])
+    records, malformed, _ = read_csv_exports(spark, str(landing))
+    for table in (records, malformed):
+        assert "array_position" not in table._jdf.queryExecution().optimizedPlan().toString()
+        assert table.count() == 1
