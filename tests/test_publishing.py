@@ -74,6 +74,17 @@ def test_a_second_export_of_a_day_replaces_the_first(spark, root):
     assert held == [[[("ST2", "1")], [("001", "7")] * 2], [[("001", "7"), ("ST2", "1")], []]]
 
 
+def test_conflicts_are_found_without_comparing_whole_rows(spark):
+    path = scratch_folder(spark, "conflicts")
+    land(spark, path, [visit("001", "2024-01-05_1000", r, sbp=b) for r, b in (("7", 120.0), ("7", 130.0), ("7", 130.0), ("8", 1.0), ("8", 1.0), ("9", None), ("9", 2.0))])
+    found = snapshot.export_quarantine(read_export(spark, path))
+    assert sorted((r.record_id, r.n_versions, r.n_rows) for r in found.collect()) == [("7", 2, 3), ("9", 2, 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "visit_notes" in line]
+    rows = snapshot.quarantined_rows(read_export(spark, path)).collect()
+    assert sorted((r.record_id, r.sbp or 0, r.n_copies) for r in rows) == [("7", 120.0, 1), ("7", 130.0, 2), ("9", 0, 1), ("9", 2.0, 1)]
+
+
 def test_readers_see_whole_versions_only(spark):
     base = scratch_folder(spark, "versions")
 
