@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from cohortlab.operators import snapshot
 from cohortlab.plans import jobs
 from cohortlab.session import scratch_folder
-from cohortlab.sources.published import Publication, read_published
+from cohortlab.sources.published import Publication, read_published, replace_studies
 from cohortlab.sources.tables import EXPORT_FIELDS, EXPORT_SCHEMA, read_export
+from cohortlab.streaming import export_merge
 from cohortlab.streaming.export_merge import merge_export_stream
 
 
@@ -59,6 +60,24 @@ def test_stream_merge_forgets_rows_that_now_conflict_and_keeps_study_names(spark
     assert [(r.study_id, r.record_id) for r in second.collect()] == [("ST2", "1")]
 
 
+def test_stream_merge_writes_a_study_once_a_run(spark, monkeypatch):
+    base, written = scratch_folder(spark, "merge-once"), []
+
+    def replace(df, studies, path):
+        written.append((path.rsplit("/", 1)[1], studies.count()))
+        replace_studies(df, studies, path)
+
+    monkeypatch.setattr(export_merge, "replace_studies", replace)
+    for record in "123":
+        land(spark, f"{base}/landing", [visit("001", "2024-01-05_1000", record)])
+    for stamp, record in (("2024-01-05_1000", "4"), ("2024-01-04_1000", "5")):
+        got = merge_export_stream(spark, f"{base}/landing", f"{base}/out", max_files_per_trigger=1)
+        land(spark, f"{base}/landing", [visit("001", stamp, record)])
+    assert written == [("visits", 1), ("quarantine", 1), ("state", 1)] * 2
+    got = merge_export_stream(spark, f"{base}/landing", f"{base}/out", max_files_per_trigger=1)
+    assert sorted(r.record_id for r in got.collect()) == ["1", "2", "3", "4"] and len(written) == 6
+
+
 def test_a_second_export_of_a_day_replaces_the_first(spark, root):
     base = scratch_folder(spark, "same-day")
     clash = [visit("001", "2024-01-05_1000", "7", sbp=b) for b in (120.0, 130.0)]
