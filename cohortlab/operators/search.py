@@ -27,7 +27,9 @@ def trigram_postings(records: DataFrame, *keys: str) -> DataFrame:
     """``(gram, object_id, field)`` with ``keys``: each distinct trigram of each field, in lower case."""
     fields = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.lower(f).alias("value")) for f in FIELDS]))
     rows = records.select(*keys, "object_id", fields.alias("f")).where(F.char_length("f.value") >= GRAM)
-    grams = F.expr(f"array_distinct(transform(sequence(1, char_length(f.value) - {GRAM - 1}), i -> substring(f.value, i, {GRAM})))")
+    # Split first: taking each trigram out of the text would read it from its start every time.
+    rows = rows.withColumn("letters", F.regexp_extract_all("f.value", F.lit("(?s)."), F.lit(0)))
+    grams = F.expr(f"array_distinct(transform(sequence(0, size(letters) - {GRAM}), i -> concat({', '.join(f'letters[i + {n}]' for n in range(GRAM))})))")
     return rows.select(*keys, F.explode(grams).alias("gram"), "object_id", F.col("f.field").alias("field"))
 
 

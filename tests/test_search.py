@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from cohortlab.operators.search import excerpt, nearly_contains
+from cohortlab.operators.search import excerpt, nearly_contains, trigram_postings
 from cohortlab.plans import queries
 from cohortlab.plans.search_index import build_search_index, search_site
 from cohortlab.session import scratch_folder
@@ -109,3 +109,12 @@ def test_records_of_unlisted_posts_are_reported(spark, root):
 def test_the_query(spark, root):
     rows = queries.site_search(spark, f"{root}/sf0.001").collect()
     assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
+
+
+def test_trigrams_of_a_long_text_are_read_once(spark):
+    text = "Ab\n\U0001f600é" * 50_000
+    records = spark.createDataFrame([("a", "", "xy", text)], "object_id string, title string, section string, text string")
+    postings = trigram_postings(records)
+    wanted = text.lower()[:7]
+    assert sorted(r.gram for r in postings.collect()) == sorted(wanted[i : i + 3] for i in range(5))
+    assert "substring(" not in postings._jdf.queryExecution().optimizedPlan().toString()
