@@ -93,6 +93,13 @@ def test_a_second_export_of_a_day_replaces_the_first(spark, root):
     assert held == [[[("ST2", "1")], [("001", "7")] * 2], [[("001", "7"), ("ST2", "1")], []]]
 
 
+def test_wide_export_rows_are_read_by_compiled_code(spark):
+    path = scratch_folder(spark, "wide")
+    land(spark, path, [visit("001", "2024-01-05_1000", "7")])
+    assert read_export(spark, path).count() == 1
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
 def test_conflicts_are_found_without_comparing_whole_rows(spark):
     path = scratch_folder(spark, "conflicts")
     land(spark, path, [visit("001", "2024-01-05_1000", r, sbp=b) for r, b in (("7", 120.0), ("7", 130.0), ("7", 130.0), ("8", 1.0), ("8", 1.0), ("9", None), ("9", 2.0))])
