@@ -57,3 +57,22 @@ def test_repeated_strings(spark, monkeypatch, crowded, block):
 def test_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_strings(docs).count() == 0
+
+
+def test_a_string_common_to_many_blocks_is_not_multiplied(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(byte_passages, "BLOCK_BYTES", 100)
+    draw = np.random.default_rng(5)
+    common, letters = "one and the same sentence stands in each and every one of these texts", list("abcdefghijklmnopqrstuvwxyz")
+    texts = ["".join(draw.choice(letters, 40)) + common + "".join(draw.choice(letters, 40)) for _ in range(2000)]
+    folder, sort = str(tmp_path), suffix_groups
+
+    def noting(data, starts, sizes, width):
+        with open(f"{folder}/{starts[0]}-{sizes.sum()}-{id(data)}", "w") as note:
+            note.write(str(sizes.sum()))
+        return sort(data, starts, sizes, width)
+
+    monkeypatch.setattr(byte_passages, "suffix_groups", noting)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert remove_repeated_strings(docs).where("n_removed > 0").count() == 1999
+    # Pieces of a text overlap.
+    assert 0 < sum(int(note.read_text()) for note in tmp_path.iterdir()) < 2 * sum(map(len, texts))
