@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.operators.snapshot import KEY, export_stamp, subject_versions
+from cohortlab.operators.snapshot import KEY, SUBJECT, export_stamp, keyed, row_digest
 from cohortlab.sources.tables import EXPORT_COLUMNS
 
 # Raw columns whose change starts a new version.
@@ -24,20 +24,34 @@ def record_history(export: DataFrame) -> DataFrame:
 
     Within a file, exact repeats count once, and a key with conflicting rows counts as absent. ``valid_to``
     is null while the study's newest file still holds the version. A record that vanishes and returns
-    starts a new version. All comparisons run inside one subject's rows, after a single shuffle.
+    starts a new version. All comparisons run inside one subject's rows, after a single shuffle: the table of files,
+    with one row for each, is broadcast, and rows are told apart by a digest.
     """
-    rows = export.join(file_sequence(export), ["study_id", "source_file"])
-    versions = subject_versions(rows, ["file_no", "export_ts", "next_ts"])
-    per_file = Window.partitionBy(*KEY).orderBy("file_no")
-    alone = F.count(F.lit(1)).over(per_file.rangeBetween(Window.currentRow, Window.currentRow)) == 1
-    held = versions.withColumn("_alone", alone).filter("_alone").withColumn("_values", F.struct(*COMPARED))
-    follows = (F.lag("file_no").over(per_file) == F.col("file_no") - 1) & F.lag("_values").over(per_file).eqNullSafe(F.col("_values"))
-    held = held.withColumn("_starts", F.when(follows, 0).otherwise(1))
-    held = held.withColumn("version", F.sum("_starts").over(per_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
-    runs = held.groupBy(*KEY, "version").agg(
-        F.min("export_ts").alias("valid_from"),
-        F.max_by("next_ts", "file_no").alias("valid_to"),
-        F.count(F.lit(1)).alias("n_files"),
-        F.first("_values").alias("_values"),
+    rows = keyed(export.withColumn("_no_id", F.col("record_id").isNull()).join(F.broadcast(file_sequence(export)), ["study_id", "source_file"]))
+    rows = rows.select(*KEY, "redcap_event_name", "_no_id", "file_no", "export_ts", "next_ts", *COMPARED).repartition(*SUBJECT)
+    # What can differ between rows of one key and file: the values, the event's suffix, and a blank id from a missing one.
+    rows = rows.withColumn("_row", F.struct(row_digest(COMPARED).alias("_digest"), "redcap_event_name", "_no_id")).drop("redcap_event_name", "_no_id")
+    in_file = Window.partitionBy(*KEY, "file_no")
+    held = rows.withColumns({"_copy": F.row_number().over(in_file.orderBy("_row")), "_last": F.max("_row").over(in_file)})
+    held = held.where((F.col("_copy") == 1) & F.col("_row").eqNullSafe(F.col("_last")))
+    files, record = Window.partitionBy(*KEY).orderBy("file_no"), Window.partitionBy(*KEY)
+    held = held.withColumns(
+        {
+            "_follows": (F.lag("file_no").over(files) == F.col("file_no") - 1) & (F.lag("_row._digest").over(files) == F.col("_row._digest")),
+            "_number": F.row_number().over(files),
+            "_ended": F.lag("next_ts").over(files),
+            "_count": F.count(F.lit(1)).over(record),
+            "_end": F.last("next_ts").over(files.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }
+    )
+    # A run ends where the next one starts, or with the record's last file.
+    runs = held.where(~F.coalesce("_follows", F.lit(False))).withColumns({"version": F.row_number().over(files), "_next": F.lead("_number").over(files), "_until": F.lead("_ended").over(files)})
+    last = F.col("_next").isNull()
+    return runs.select(
+        *KEY,
+        "version",
+        F.col("export_ts").alias("valid_from"),
+        F.when(last, F.col("_end")).otherwise(F.col("_until")).alias("valid_to"),
+        (F.coalesce("_next", F.col("_count") + 1) - F.col("_number")).cast("long").alias("n_files"),
+        *COMPARED,
     )
-    return runs.select(*KEY, "version", "valid_from", "valid_to", "n_files", "_values.*")

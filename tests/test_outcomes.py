@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.operators import outcomes, release, tables
+from cohortlab.operators.history import record_history
 from cohortlab.plans import jobs
 from cohortlab.session import scratch_folder
 from tests.test_operators import NEW, OLD, export, row
@@ -75,6 +76,17 @@ def test_history_adds_an_export_and_reruns_alike(spark):
     assert runs[1] == runs[2] == [("1", 1, False, 1, 1.0), ("1", 2, True, 1, 2.0), ("2", 1, True, 2, None), ("3", 1, False, 1, None)]
 
 
+def test_history_shuffles_export_rows_once(spark):
+    # Tables too large for Spark to broadcast unasked.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = record_history(export(spark, [row(OLD, "1", "baseline", "2024-01-02")]))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_a_study_that_became_clean_loses_its_old_discrepancies(spark, root):
     base = scratch_folder(spark, "checks-test")
     spark.read.parquet(f"{root}/sf0.001/codebook.parquet").write.parquet(f"{base}/a/codebook.parquet")
