@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cohortlab.operators import snapshot
 from cohortlab.plans import jobs
 from cohortlab.session import scratch_folder
-from cohortlab.sources.published import Publication, read_published, replace_studies
+from cohortlab.sources.published import Publication, read_published, replace_studies, write_parts
 from cohortlab.sources.tables import EXPORT_FIELDS, EXPORT_SCHEMA, read_export
 from cohortlab.streaming import export_merge
 from cohortlab.streaming.export_merge import merge_export_stream
@@ -136,3 +136,22 @@ def test_readers_see_whole_versions_only(spark):
     assert seen() == [[("01", 3), ("b", 1)], []]
     with pytest.raises(AnalysisException):
         stopped.publish(rows(("01", 0)))
+
+
+def test_parts_are_written_whole_with_many_or_few_of_them(spark):
+    path, name = scratch_folder(spark, "parts-test"), "spark.sql.maxConcurrentOutputFileWriters"
+    rows, before = spark.range(0, 300, 1, 2).selectExpr("id", "id % 50 as part"), spark.conf.get(name)
+    write_parts(rows, ["part"], path)
+    got = spark.read.parquet(path).select("id", F.col("part").cast("long"))
+    assert got.count() == 300 and got.exceptAll(rows).isEmpty() and spark.conf.get(name) == before
+
+
+def test_a_task_reads_few_export_files(spark):
+    path, name = scratch_folder(spark, "tasks-test"), "spark.sql.files.minPartitionNum"
+    spark.range(0, 40, 1, 40).selectExpr("string(id) as record_id").write.parquet(path)
+    spark.conf.set(name, 1)
+    try:
+        # Each file counts as 4 MB at least.
+        assert read_export(spark, path).rdd.getNumPartitions() >= 5
+    finally:
+        spark.conf.unset(name)
