@@ -12,6 +12,7 @@ from cohortlab.functions.formatting import format_number, format_percent, format
 from cohortlab.functions.stats import with_t_quantile
 from cohortlab.functions.text import capitalize_words, recode_pairs
 from cohortlab.operators import clean, inference, progress, reshape, snapshot
+from cohortlab.session import scratch_folder
 from cohortlab.sources.tables import EXPORT_COLUMNS, EXPORT_SCHEMA
 
 D = dt.date
@@ -233,6 +234,13 @@ def test_rank_sum_exact_uses_the_normal_law_beyond_its_work_limit(spark):
     assert got.p_value == pytest.approx(math.erfc(z / 2**0.5), rel=1e-6)
 
 
+def test_rank_sum_exact_reads_its_rows_once(spark):
+    path = scratch_folder(spark, "rank-sum-test")
+    spark.range(40).selectExpr("'S1' as study_id", "'v' as variable", "int(id % 2) + 1 as g", "double(id) as value").write.parquet(path)
+    got = inference.rank_sum_exact(spark.read.parquet(path), ["study_id", "variable"], "g")
+    assert not got.inputFiles() and got.first().statistic == 400
+
+
 def test_jonckheere_large_strata_use_spark_normal_path(spark):
     import numpy as np
 
