@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortlab.operators.clean import codebook_maps, label_of
 from cohortlab.operators.reshape import MEASURES, SCORES, roster_from_rollup
 from cohortlab.operators.snapshot import KEY, SUBJECT
+from cohortlab.session import materialize
 
 # Unit of each measure, and the factor that turns the recorded value into it.
 UNITS = {"height": ("cm", 2.54), "weight": ("kg", 0.45359237), "bmi": ("kg/m2", 1.0), "sbp": ("mmHg", 1.0), "dbp": ("mmHg", 1.0)}
@@ -65,6 +66,8 @@ def demographics_table(current: DataFrame, codebook: DataFrame, dictionary: Data
     order = F.struct(F.coalesce("event_ord", F.lit(99)), F.col("event"))
     firsts = [F.min_by(c, F.when(F.col(c).isNotNull(), order)).alias(f"v_{c}") for c in kinds]
     subjects = current.groupBy(*SUBJECT).agg(F.max(F.col("randomize") == 1).alias("_randomized"), *firsts).where("_randomized")
+    # One row per subject, read by the sizes, the numbers and the levels: built once.
+    subjects = materialize(subjects)
     numbers, codes = ([c for c, k in kinds.items() if (k < 2) == numeric] for numeric in (True, False))
     total = F.struct(*[F.count(f"v_{c}").alias(c) for c in kinds])
     sizes = subjects.groupBy("study_id").agg(F.count("*").alias("n_subjects"), total.alias("filled"))

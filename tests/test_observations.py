@@ -36,6 +36,13 @@ def test_demographics_table(spark, root):
     assert not any(v == "dbp" for v, _, _ in got)
 
 
+def test_demographics_table_reads_the_visits_once(spark, root):
+    path = scratch_folder(spark, "demographics-test")
+    current(spark, [visit("1", "screening", randomize=1, sbp=110.0)]).write.parquet(path)
+    tables = [read_table(spark, f"{root}/sf0.001", t) for t in ("codebook", "field_dictionary")]
+    assert not observations.demographics_table(spark.read.parquet(path), *tables).inputFiles()
+
+
 def test_due_visits(spark, root):
     rows = [visit("1", "screening", "2024-05-01", randomize=1), visit("1", "week_4", None)]
     visits = current(spark, rows)
