@@ -7,6 +7,7 @@ their texts are then read and compared.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -23,14 +24,30 @@ BREAKS = " ,:"
 CONTEXT_BEFORE, EXCERPT_LENGTH = 50, 200
 
 
-def trigram_postings(records: DataFrame, *keys: str) -> DataFrame:
-    """``(gram, object_id, field)`` with ``keys``: each distinct trigram of each field, in lower case."""
-    fields = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.lower(f).alias("value")) for f in FIELDS]))
-    rows = records.select(*keys, "object_id", fields.alias("f")).where(F.char_length("f.value") >= GRAM)
-    # Split first: taking each trigram out of the text would read it from its start every time.
-    rows = rows.withColumn("letters", F.regexp_extract_all("f.value", F.lit("(?s)."), F.lit(0)))
-    grams = F.expr(f"array_distinct(transform(sequence(0, size(letters) - {GRAM}), i -> concat({', '.join(f'letters[i + {n}]' for n in range(GRAM))})))")
-    return rows.select(*keys, F.explode(grams).alias("gram"), "object_id", F.col("f.field").alias("field"))
+def trigram_postings(records: DataFrame, *keys: str, owner: str = "object_id") -> DataFrame:
+    """``(gram, field, owners)`` with ``keys``: a trigram in lower case and the ``owner`` of each record whose field holds it.
+
+    A row lists the records of one batch, so there are far fewer rows to sort than trigrams of single records.
+    """
+    ship_kernels()
+
+    def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            found = defaultdict(list)
+            places = list(rows[[*keys]].itertuples(index=False, name=None)) if keys else [()] * len(rows)
+            for field in FIELDS:
+                for place, name, text in zip(places, rows["_owner"], rows[f"_{field}"], strict=True):
+                    for gram in set(map("".join, zip(*[text[i:] for i in range(GRAM)], strict=False))):
+                        found[(*place, gram, field)].append(name)
+            yield pd.DataFrame([(*place, owners) for place, owners in found.items()], columns=[*keys, "gram", "field", "owners"])
+
+    rows = records.select(*keys, F.col(owner).alias("_owner"), *_lowered())
+    types = {f.name: f.dataType.simpleString() for f in rows.schema}
+    return rows.mapInPandas(collect, ", ".join([*[f"{k} {types[k]}" for k in keys], "gram string", "field string", f"owners array<{types['_owner']}>"]))
+
+
+def _lowered() -> list[F.Column]:
+    return [F.coalesce(F.lower(f), F.lit("")).alias(f"_{f}") for f in FIELDS]
 
 
 def allowed_edits(query: str) -> int:
@@ -94,11 +111,12 @@ def excerpt(text: str, query: str) -> str:
 
 
 def candidate_fields(postings: DataFrame, query: str, *keys: str) -> DataFrame:
-    """``object_id`` and ``fields`` that hold enough trigrams of ``query``, which is in lower case, to match it."""
+    """``owner`` and ``fields`` of records that hold enough trigrams of ``query``, which is in lower case, to match it."""
     grams = sorted({query[i : i + GRAM] for i in range(len(query) - GRAM + 1)})
     least = len(grams) - GRAM * allowed_edits(query)
-    found = postings.where(F.col("gram").isin(grams)).groupBy(*keys, "object_id", "field").agg(F.count("*").alias("n"))
-    return found.where(F.col("n") >= least).groupBy(*keys, "object_id").agg(F.collect_set("field").alias("fields"))
+    found = postings.where(F.col("gram").isin(grams)).select(*keys, "field", F.explode("owners").alias("owner"))
+    found = found.groupBy(*keys, "owner", "field").agg(F.count("*").alias("n"))
+    return found.where(F.col("n") >= least).groupBy(*keys, "owner").agg(F.collect_set("field").alias("fields"))
 
 
 def matching_records(candidates: DataFrame, query: str) -> DataFrame:
@@ -113,8 +131,7 @@ def matching_records(candidates: DataFrame, query: str) -> DataFrame:
                 score += [weight * (field in f and nearly_contains(v, query, edits)) for f, v in zip(rows["fields"], rows[f"_{field}"], strict=True)]
             yield rows.assign(score=score)[["object_id", "href", "text", "score"]]
 
-    lowered = [F.coalesce(F.lower(f), F.lit("")).alias(f"_{f}") for f in FIELDS]
-    rows = candidates.select("object_id", "href", "text", "fields", *lowered)
+    rows = candidates.select("object_id", "href", "text", "fields", *_lowered())
     return rows.mapInPandas(compare, "object_id string, href string, text string, score int").where("score > 0")
 
 

@@ -13,7 +13,10 @@ from cohortlab.sources.tables import read_table
 KEYS = ["segment"]
 SEGMENTS = 16
 RECORDS = """object_id string, post_id long, anchor string, is_page boolean, n_words long, listed boolean, n_sections long,
-href string, title string, section string, text string, segment int"""
+href string, title string, section string, text string, segment int, number long"""
+POSTINGS = "segment int, gram string, field string, owners array<bigint>"
+# Part of each segment's digest: an index whose files are laid out in another way is written anew.
+LAYOUT = 2
 INDEX_COLUMNS = ["object_id", "post_id", "anchor", "is_page", "n_words", "listed", "n_sections"]
 
 
@@ -27,7 +30,7 @@ def build_search_index(spark: SparkSession, folder: str, out: str, segments: int
     """
     index = documents.section_index(read_table(spark, folder, "search_records"), read_table(spark, folder, "posts"), "href", *search.FIELDS)
     rows = index.withColumn("segment", F.pmod(F.xxhash64(F.substring_index("href", "#", 1)), F.lit(segments)).cast("int"))
-    digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).cast("string")
+    digest = F.sum(F.xxhash64(F.lit(LAYOUT), *rows.columns).cast("decimal(38,0)")).cast("string")
     states = materialize(rows.groupBy("segment").agg(F.count("*").alias("n"), digest.alias("digest")))
     before = read_published(states, out, "states", KEYS)
     gone = before.join(states, KEYS, "left_anti")
@@ -36,9 +39,10 @@ def build_search_index(spark: SparkSession, folder: str, out: str, segments: int
         publication = Publication(spark, out, KEYS)
         publication.write("states", states.join(changed, KEYS, "left_semi"))
         held = rows.join(changed, KEYS, "left_semi").repartition("segment").sortWithinPartitions("segment", "object_id")
-        held = publication.write("records", held)
-        postings = search.trigram_postings(held, "segment")
-        publication.write("postings", postings.repartition("segment").sortWithinPartitions("segment", "gram", "object_id"))
+        # Trigrams refer to a record by the number that it is written with, far shorter than its id.
+        held = publication.write("records", held.withColumn("number", F.monotonically_increasing_id()))
+        postings = search.trigram_postings(held, "segment", owner="number")
+        publication.write("postings", postings.repartition("segment").sortWithinPartitions("segment", "gram"))
         publication.write("unlisted", held.where(~F.col("listed")).select("segment", *INDEX_COLUMNS))
         publication.publish(changed)
     return read_published(spark.createDataFrame([], RECORDS), out, "records", KEYS).select(*INDEX_COLUMNS)
@@ -55,9 +59,9 @@ def search_site(spark: SparkSession, index: str, query: str) -> DataFrame:
     if len(wanted) < search.GRAM:
         candidates = records.where(F.lit(bool(wanted))).withColumn("fields", F.array(*map(F.lit, search.FIELDS)))
     else:
-        postings = read_published(spark.createDataFrame([], "segment int, gram string, object_id string, field string"), index, "postings", KEYS)
+        postings = read_published(spark.createDataFrame([], POSTINGS), index, "postings", KEYS)
         found = materialize(search.candidate_fields(postings, wanted, "segment"))
         # One number for each segment with a candidate: the others are not opened.
         opened = [r.segment for r in found.select("segment").distinct().collect()]
-        candidates = records.where(F.col("segment").isin(opened)).join(found, ["segment", "object_id"])
+        candidates = records.where(F.col("segment").isin(opened)).join(found.withColumnRenamed("owner", "number"), ["segment", "number"])
     return search.ranked_hits(search.matching_records(candidates, wanted), query.strip())

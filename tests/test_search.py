@@ -118,3 +118,9 @@ def test_trigrams_of_a_long_text_are_read_once(spark):
     wanted = text.lower()[:7]
     assert sorted(r.gram for r in postings.collect()) == sorted(wanted[i : i + 3] for i in range(5))
     assert "substring(" not in postings._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_trigram_takes_one_row_for_many_records(spark):
+    records = spark.range(500).selectExpr("id AS object_id", "'' AS title", "'Ab' AS section", "'Trial trial' AS text").coalesce(1)
+    found = sorted((r.gram, r.field, sorted(r.owners)) for r in trigram_postings(records).collect())
+    assert found == sorted((gram, "text", list(range(500))) for gram in ("tri", "ria", "ial", "al ", "l t", " tr"))
