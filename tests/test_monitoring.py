@@ -42,3 +42,12 @@ def test_safety_alerts_follow_corrections_in_any_order_of_files(spark):
     for _ in range(2):  # nothing new the second time
         got = {r.record_id: tuple(r)[3:] for r in safety_alerts(spark, f"{base}/landing", f"{base}/out").collect()}
         assert got == {"1": (first, 165.0, 170.0, 80.0, True), "2": (first, None, None, 100.0, False), "4": (first, 89.9, 89.9, None, False)}
+
+
+def test_alerts_are_published_once_for_all_batches(spark):
+    base = scratch_folder(spark, "alerts-test")
+    for day in range(1, 4):
+        land(spark, f"{base}/landing", [visit("S", f"2024-03-0{day}_1000", str(day), sbp=165.0)])
+    got = safety_alerts(spark, f"{base}/landing", f"{base}/out", max_files_per_trigger=1).collect()
+    assert sorted((r.record_id, r.standing) for r in got) == [("1", False), ("2", False), ("3", True)]
+    assert spark.read.parquet(f"{base}/out/published/_pointers/*").count() == 1
