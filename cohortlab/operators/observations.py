@@ -27,9 +27,16 @@ def standard_observations(current: DataFrame, dictionary: DataFrame) -> DataFram
     scaled = [(F.col(c).cast("double") * F.lit(UNITS.get(c, (None, 1.0))[1])).alias(c) for c in MEASURES + SCORES]
     days = F.datediff("visit_date", "_start")
     rows = rows.select(*KEY, "event_ord", (days + (days >= 0).cast("int")).alias("study_day"), *scaled)
-    long = rows.unpivot([*KEY, "event_ord", "study_day"], MEASURES + SCORES, "variable", "value").where("value is not null")
-    visits = Window.partitionBy(*SUBJECT, "variable").orderBy(F.col("event_ord").asc_nulls_last(), "event")
-    long = long.withColumns({"is_baseline": F.row_number().over(visits) == 1, "change": F.col("value") - F.first("value").over(visits)})
+    # First values are found while a subject's visits are together, so the longer table needs neither a shuffle nor a sort.
+    visits = subject.orderBy(F.col("event_ord").asc_nulls_last(), "event").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    firsts = {f"_{c}": F.first(F.when(F.col(c).isNotNull(), F.struct("event", c)), ignorenulls=True).over(visits) for c in MEASURES + SCORES}
+    rows = rows.withColumns(firsts)
+    found = [
+        F.struct(F.col(c).alias("value"), F.col("event").eqNullSafe(F.col(f"_{c}.event")).alias("is_baseline"), (F.col(c) - F.col(f"_{c}.{c}")).alias("change")).alias(c)
+        for c in MEASURES + SCORES
+    ]
+    long = rows.select(*KEY, "study_day", *found).unpivot([*KEY, "study_day"], MEASURES + SCORES, "variable", "found")
+    long = long.select(*KEY, "study_day", "variable", "found.*").where("value is not null")
     units = F.create_map(*[x for c, (unit, _) in UNITS.items() for x in (F.lit(c), F.lit(unit))])
     long = long.join(dictionary.select("variable", F.col("field_label").alias("label")), "variable", "left")
     return long.select(*KEY, "variable", "label", "value", F.try_element_at(units, "variable").alias("unit"), "study_day", "is_baseline", "change")

@@ -63,3 +63,13 @@ def test_published_observations(spark, root):
     again = read_published(found, out, "observations", ["study_id"])
     assert found.count() == again.count() == queries.standard_observations(spark, f"{root}/sf0.001").count() > 0
     assert again.groupBy("study_id", "record_id", "variable").agg(F.count_if("is_baseline").alias("n")).where("n != 1").count() == 0
+
+
+def test_observations_are_shuffled_once_by_subject(spark, root):
+    path = scratch_folder(spark, "observations-test")
+    rows = [visit("1", "screening", "2024-05-01", randomize=1, sbp=110.0), visit("1", "week_8", "2024-06-01", sbp=115.0, bmi=20.0)]
+    current(spark, rows).write.parquet(path)
+    found = observations.standard_observations(spark.read.parquet(path), read_table(spark, f"{root}/sf0.001", "field_dictionary"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    got = {(r.event, r.variable): (r.is_baseline, r.change) for r in found.collect()}
+    assert got == {("screening", "sbp"): (True, 0.0), ("week_8", "sbp"): (False, 5.0), ("week_8", "bmi"): (True, 0.0)}
