@@ -24,11 +24,13 @@ def with_failures(current: DataFrame, codebook: DataFrame) -> DataFrame:
     A comparison with a null never fails. Checks across visits look only at the subject's own rows.
     """
     codes = codebook_maps(codebook)
-    subject = Window.partitionBy(*SUBJECT)
-    earlier = subject.orderBy("event_ord").rangeBetween(Window.unboundedPreceding, -1)
-    age = F.when(F.col("event") == "prescreening", calendar_age(parse_date(F.col("dob")), F.col("visit_date")))
-    rows = current.withColumn("_age", F.max(age).over(subject))
-    rows = rows.withColumn("_before", F.max(F.when(F.col("event_ord").isNotNull(), F.col("visit_date"))).over(earlier))
+    # One order for both columns, so that rows pass through one window.
+    visits = Window.partitionBy(*SUBJECT).orderBy("event_ord")
+    earlier = visits.rangeBetween(Window.unboundedPreceding, -1)
+    whole = visits.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = current.withColumn("_born", F.when(F.col("event") == "prescreening", parse_date(F.col("dob"))))
+    dated = F.when(F.col("event_ord").isNotNull(), F.col("visit_date"))
+    rows = rows.withColumns({"_age": F.max(calendar_age(F.col("_born"), F.col("visit_date"))).over(whole), "_before": F.max(dated).over(earlier)})
     bmi = F.when(F.col("height") > 0, F.try_divide(BMI_FACTOR * F.col("weight"), F.col("height") * F.col("height")))
     unmet = F.lit(False)
     for c in ("incl1", "incl2", "incl3", "incl4"):
@@ -44,8 +46,9 @@ def with_failures(current: DataFrame, codebook: DataFrame) -> DataFrame:
         ("wrong_inclusion", "met_incl", (F.col("met_incl") == 1) & unmet),
         ("not_eligible", "randomize", (F.col("randomize") == 1) & barred),
     ]
-    found = F.array(*[F.when(fails, F.struct(F.lit(rule).alias("rule"), F.lit(variable).alias("variable"))) for rule, variable, fails in rules])
-    return rows.withColumn("failures", F.array_compact(found)).drop("_age", "_before")
+    none = F.array().cast("array<struct<rule:string,variable:string>>")
+    found = [F.when(fails, F.array(F.struct(F.lit(rule).alias("rule"), F.lit(variable).alias("variable")))).otherwise(none) for rule, variable, fails in rules]
+    return rows.withColumn("failures", F.concat(*found)).drop("_born", "_age", "_before")
 
 
 def discrepancies(checked: DataFrame) -> DataFrame:

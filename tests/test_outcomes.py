@@ -5,10 +5,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlab.operators import outcomes, release, tables
+from cohortlab.functions.dates import parse_date
+from cohortlab.operators import outcomes, release, review, snapshot, tables
 from cohortlab.operators.history import record_history
 from cohortlab.plans import jobs
 from cohortlab.session import scratch_folder
+from cohortlab.sources.tables import read_export, read_table
 from tests.test_operators import NEW, OLD, export, row
 
 
@@ -113,3 +115,18 @@ def test_ordered_groups_hide_the_second_arm_and_name_their_tests(spark):
     # Two bands: t = (41 - 30.5) / 2 over sqrt(MSE * (1/4 + 1/4) / 2), MSE = (0.5 + 2) / 2, on 2 df.
     t = 5.25 / (1.25 * 0.25) ** 0.5
     assert cells[("age", None, "Normal")].p_value == pytest.approx(1 - t / (2 + t * t) ** 0.5)
+
+
+def test_dates_are_read_as_by_their_pattern(spark):
+    texts = ["2024-02-29", "2023-02-29", "0000-01-01", "2024-1-5", "2024", " 2024-01-05", "2024-01-05\n", "2024-01-05T10", "+12024-01-05", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    by_pattern = F.try_to_date(F.nullif("t", F.lit("")), "yyyy-MM-dd")
+    assert rows.where(~parse_date(F.col("t")).eqNullSafe(by_pattern)).collect() == []
+
+
+def test_edit_checks_pass_rows_through_one_window(spark, root):
+    path = scratch_folder(spark, "checks-test")
+    snapshot.current_visits(read_export(spark, f"{root}/sf0.001/visit_export.parquet")).write.parquet(path)
+    checked = review.with_failures(spark.read.parquet(path), read_table(spark, f"{root}/sf0.001", "codebook"))
+    plan = checked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1
